@@ -39,7 +39,7 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline(max_iter: int = 500, tol: float = 1e-12) -> Pipeline:
+def risk_pipeline(max_iter: int = 200, tol: float = 1e-10) -> Pipeline:
     """Feature assembly and unpenalised logistic regression (maximum likelihood)."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.session import bounded_broadcast
 
 
 def position_desc(
@@ -39,7 +38,7 @@ def position_desc(
     offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*group, "_bucket").orderBy(F.col(order).desc())
     ranked = b.withColumn("_rank", F.row_number().over(within))
-    joined = ranked.join(bounded_broadcast(offsets, 1_000_000), [*group, "_bucket"], "inner")
+    joined = ranked.join(offsets, [*group, "_bucket"], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_rank")).cast("int")).drop(
         "_bucket", "_rank", "_offset"
     )

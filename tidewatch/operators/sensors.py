@@ -39,7 +39,7 @@ def sequence_ordinal(rows: DataFrame, key: str, order: list[str], time_col: str
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(key, "_bucket").orderBy(*order)
     ranked = b.withColumn("_rank", F.row_number().over(within))
-    out = ranked.join(bounded_broadcast(offsets, 5_000_000), [key, "_bucket"], "inner")
+    out = ranked.join(offsets, [key, "_bucket"], "inner")
     return out.withColumn("ordinal", F.col("_offset") + F.col("_rank")).drop("_bucket", "_rank", "_offset")
 
 
@@ -131,7 +131,7 @@ def region_conflicts(readings: DataFrame) -> DataFrame:
     with_sensor = readings.where(F.col("sensor_id").isNotNull())
     pairs = with_sensor.where(F.col("region").isNotNull()).select("sensor_id", "region").distinct()
     names = pairs.select("region").distinct().withColumn("norm", region_key("region"))
-    normed = pairs.join(bounded_broadcast(names, 5_000_000), "region").select("sensor_id", "norm").distinct()
+    normed = pairs.join(names, "region").select("sensor_id", "norm").distinct()
     per_sensor = normed.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n_regions"), F.sort_array(F.collect_list("norm")).alias("regions")
     ).where(F.col("n_regions") >= 2)

@@ -4,9 +4,15 @@ A Structured Streaming aggregate with ``withWatermark(event_time, delay)``
 drops a row in micro-batch k when its window ended at or before the
 watermark of the previous batch: the latest event time seen up to batch k-2,
 minus the delay. Which rows drop therefore depends on batch boundaries. Given
-the batch each row arrived in, the same rule is a running maximum over a
-small per-batch table, so the history of a stream can be audited (or a
-stream's final table rebuilt) without running thousands of micro-batches.
+the batch each row arrived in, the rule can be replayed in batch, so a
+stream's history can be audited, or its final table rebuilt, without running
+thousands of micro-batches.
+
+All rows of one (region, window, batch) share the verdict, so the replay
+first pre-aggregates rows to that grain with a map-side combined aggregate.
+Everything after that step (the batch calendar, running maxima, verdicts,
+running means) works on those groups, whose number follows regions x
+windows x batches, not the number of readings.
 """
 
 from __future__ import annotations
@@ -17,41 +23,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import WINDOW_MINUTES
-from tidewatch.session import bounded_broadcast
 
 WATERMARK_DELAY_MINUTES = 15
+MEASURES = ["temperature", "humidity", "pressure"]
 
 
-def batch_calendar(df: DataFrame, batch: Column) -> DataFrame:
-    """Distinct batch values and their 0-based order ``batch_index``.
+def batch_groups(rows: DataFrame, batch: Column) -> DataFrame:
+    """Pre-aggregate rows per (region, window_start, batch).
 
-    One row per micro-batch: its size follows the stream's duration, not its
-    volume, so the ordering window runs over a small table.
+    ``rows`` carry event_time and window_start (NULL for rows without a valid
+    time); they are kept so that every batch of the stream is seen. Each
+    group holds its row count, latest event time and per-measure sums and
+    counts (a NaN makes the sum NaN, as it makes the mean NaN).
     """
-    keys = df.select(batch.alias("_batch")).distinct()
-    return keys.withColumn("batch_index", F.dense_rank().over(Window.orderBy("_batch")) - 1)
+    aggs = [F.count(F.lit(1)).alias("_n"), F.max("event_time").alias("_max_event")]
+    for m in MEASURES:
+        aggs += [F.sum(F.col(m).cast("double")).alias(f"_s_{m}"), F.count(m).alias(f"_c_{m}")]
+    return rows.groupBy("region", "window_start", batch.alias("batch")).agg(*aggs)
 
 
-def with_batch_index(df: DataFrame, batch: Column) -> DataFrame:
-    """Number the micro-batches of ``df`` by ascending ``batch`` and tag each row."""
-    cal = bounded_broadcast(batch_calendar(df, batch), 10_000_000)
-    return df.withColumn("_batch", batch).join(cal, "_batch", "inner").drop("_batch")
+def batch_calendar(groups: DataFrame) -> DataFrame:
+    """Distinct batches and their 0-based position ``batch_index`` in the stream.
+
+    One row per micro-batch: its size follows the stream's duration, so the
+    ordering window runs over a small table.
+    """
+    keys = groups.select("batch").distinct()
+    return keys.withColumn("batch_index", F.dense_rank().over(Window.orderBy("batch")) - 1)
 
 
 def mark_late(
-    rows: DataFrame,
+    groups: DataFrame,
     scope: Sequence[str] = ("region",),
     delay_minutes: int = WATERMARK_DELAY_MINUTES,
     window_minutes: int = WINDOW_MINUTES,
     name: str = "dropped",
 ) -> DataFrame:
-    """Flag rows the watermark drops; ``rows`` need event_time, window_start and batch_index.
+    """Flag the groups the watermark drops; ``groups`` need window_start, batch_index and _max_event.
 
     ``scope`` lists the columns one watermark is shared over: ("region",)
-    models one query per region, () one query for all regions.
+    models one query per region, () one query for all regions in ``groups``.
     """
     scope = list(scope)
-    per_batch = rows.groupBy(*scope, "batch_index").agg(F.max("event_time").alias("_batch_max"))
+    per_batch = groups.groupBy(*scope, "batch_index").agg(F.max("_max_event").alias("_batch_max"))
     upto_two_back = Window.partitionBy(*scope).orderBy("batch_index").rangeBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select(
         *scope,
@@ -60,31 +74,35 @@ def mark_late(
     )
     window_end = F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")
     return (
-        rows.join(bounded_broadcast(marks, 10_000_000), [*scope, "batch_index"], "inner")
+        groups.join(marks, [*scope, "batch_index"], "inner")
         .withColumn(name, F.coalesce(window_end <= F.col("_watermark"), F.lit(False)))
         .drop("_watermark")
     )
 
 
+def accepted_means(marked: DataFrame) -> DataFrame:
+    """Window means and counts over the accepted groups of each (region, window)."""
+    kept = marked.where(~F.col("dropped"))
+    aggs = [F.sum("_n").alias("n_readings")]
+    for m in MEASURES:
+        aggs.append((F.sum(f"_s_{m}") / F.sum(f"_c_{m}")).alias(f"avg_{m}"))
+    return kept.groupBy("region", "window_start").agg(*aggs)
+
+
 def revision_log(marked: DataFrame, value: str = "temperature") -> DataFrame:
     """The change log an update-mode window aggregate emits, one row per window and batch.
 
     Each batch in which a window gains an accepted row re-emits it with the
-    count and mean over all its accepted rows so far. Partial sums per
-    (region, window, batch) are accumulated along the batches of each window.
+    count and mean over all its accepted rows so far: running sums of the
+    group partials along the batches of each window.
     """
-    accepted = marked.where(~F.col("dropped"))
-    part = accepted.groupBy("region", "window_start", "batch_index", "batch_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col(value).cast("double")).alias("_s"),
-        F.count(value).alias("_c"),
-    )
+    kept = marked.where(~F.col("dropped"))
     upto = Window.partitionBy("region", "window_start").orderBy("batch_index").rowsBetween(Window.unboundedPreceding, 0)
-    n_values = F.sum("_c").over(upto)
-    return part.select(
+    n_values = F.sum(f"_c_{value}").over(upto)
+    return kept.select(
         "region",
         "window_start",
-        "batch_id",
+        F.col("batch").alias("batch_id"),
         F.sum("_n").over(upto).alias("n_readings"),
-        F.when(n_values > 0, F.sum("_s").over(upto) / n_values).alias(f"avg_{value}"),
+        F.when(n_values > 0, F.sum(f"_s_{value}").over(upto) / n_values).alias(f"avg_{value}"),
     )

@@ -14,7 +14,7 @@ from tidewatch.operators import rainfall as rn
 from tidewatch.operators import readings as rd
 from tidewatch.operators.metrics import compact_updates
 from tidewatch.operators.validation import distinct_messages, validate
-from tidewatch.operators.watermark import mark_late, with_batch_index
+from tidewatch.operators.watermark import accepted_means, batch_calendar, batch_groups, mark_late
 from tidewatch.operators.windows import window_means, with_window
 from tidewatch.plans.common import Tables
 from tidewatch.plans.metrics import read_v1, stored
@@ -104,15 +104,15 @@ def replay_stream_metrics(t: Tables, regions: Sequence[str], shared: bool) -> Da
     """The final metrics table the flood-risk stream reaches, rebuilt from the landed topic.
 
     Micro-batch k holds the messages of the k-th non-empty minute of broker
-    time. Messages are validated, filtered to ``regions``, and the watermark
-    rule drops what the stream would drop; accepted readings are averaged.
+    time. Messages are validated and pre-aggregated per (region, window,
+    minute); groups of ``regions`` are then flagged by the watermark rule
+    and the accepted ones merged into window means.
     """
-    messages = distinct_messages(t.reading_messages)
-    indexed = with_batch_index(validate(messages), F.date_trunc("minute", "msg_time"))
-    kept = indexed.where(F.col("is_valid") & F.col("region").isin(list(regions)))
-    marked = mark_late(with_window(kept), () if shared else ("region",))
-    means = window_means(marked.where(~F.col("dropped")), ["region", "window_start"])
-    return to_metrics(means, t.rainfall_hourly)
+    checked = validate(distinct_messages(t.reading_messages))
+    groups = batch_groups(with_window(checked), F.date_trunc("minute", "msg_time"))
+    kept = groups.where(F.col("window_start").isNotNull() & F.col("region").isin(list(regions)))
+    marked = mark_late(kept.join(batch_calendar(groups), "batch"), () if shared else ("region",))
+    return to_metrics(accepted_means(marked), t.rainfall_hourly)
 
 
 def _stream_table(spark: SparkSession, root: str, regions: Sequence[str], shared: bool) -> DataFrame:

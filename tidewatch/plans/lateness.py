@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import lateness as lt
 from tidewatch.operators import readings as rd
-from tidewatch.operators.watermark import mark_late, revision_log, with_batch_index
+from tidewatch.operators.watermark import batch_calendar, batch_groups, mark_late, revision_log
 from tidewatch.operators.windows import with_window
 from tidewatch.plans.common import Tables
 from tidewatch.session import work_path
@@ -55,20 +55,23 @@ def lateness_profile_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, root: str, scope: tuple[str, ...]) -> DataFrame:
-    """Counted readings tagged with their landing micro-batch and whether the watermark drops them."""
+    """Landing-batch groups of counted readings, flagged where the watermark drops them.
+
+    Micro-batch k is the k-th distinct landing batch_id of all readings.
+    """
     t = Tables(spark, root)
-    indexed = with_batch_index(t.sensor_readings, F.col("batch_id"))
-    rows = with_window(rd.counted(indexed, t.region_zones))
-    return mark_late(rows, scope)
+    groups = batch_groups(with_window(rd.with_event_time(t.sensor_readings)), F.col("batch_id"))
+    counted = rd.routed(groups.where(F.col("window_start").isNotNull()), t.region_zones)
+    return mark_late(counted.join(batch_calendar(groups), "batch"), scope)
 
 
 def watermark_drop_report(spark: SparkSession, root: str) -> DataFrame:
     """Per region and window: readings a 15-minute, per-region watermark would silently drop."""
     marked = _replayed(spark, root, ("region",))
     return marked.groupBy("region", "window_start").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_if(~F.col("dropped")).alias("n_accepted"),
-        F.count_if(F.col("dropped")).alias("n_dropped"),
+        F.sum("_n").alias("n_readings"),
+        F.sum(F.when(~F.col("dropped"), F.col("_n")).otherwise(0)).alias("n_accepted"),
+        F.sum(F.when(F.col("dropped"), F.col("_n")).otherwise(0)).alias("n_dropped"),
     )
 
 
@@ -82,7 +85,7 @@ def shared_watermark_loss_report(spark: SparkSession, root: str) -> DataFrame:
     own = _replayed(spark, root, ("region",))
     both = mark_late(own, (), name="dropped_shared")
     return both.groupBy("region").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_if(F.col("dropped")).alias("n_dropped_own"),
-        F.count_if(F.col("dropped_shared")).alias("n_dropped_shared"),
+        F.sum("_n").alias("n_readings"),
+        F.sum(F.when(F.col("dropped"), F.col("_n")).otherwise(0)).alias("n_dropped_own"),
+        F.sum(F.when(F.col("dropped_shared"), F.col("_n")).otherwise(0)).alias("n_dropped_shared"),
     )

@@ -12,6 +12,8 @@ from tidewatch.operators import metrics as mt
 from tidewatch.operators.ordering import position_desc
 from tidewatch.operators.readings import region_map
 from tidewatch.plans.common import Tables
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tidewatch.schemas import METRICS_V1, V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STORED
 from tidewatch.session import work_path
 from tidewatch.sources.keyed import read_keyed, upsert, write_keyed
@@ -19,12 +21,14 @@ from tidewatch.sources.tables import stream_table
 from tidewatch.streaming.common import drain
 from tidewatch.streaming.metrics import alert_stream, upsert_stream
 
-# The migration keeps the stored key as the folder layout, one folder per
-# (region, hour); compaction rewrites it into one folder per region and day.
-MIGRATED_PARTITIONS = ("region", "hour")
+# The migrated history is sparse (a few windows per region and day), so it is
+# laid out by region and month; a folder per (region, hour) would hold one or
+# two rows. Compaction rewrites a v1 table into one file per region and day.
+MIGRATED_PARTITIONS = ("region", "month")
 COMPACT_PARTITIONS = ("region", "day")
 # Change-log batches before this one form the stored table the upsert example starts from.
 UPSERT_SPLIT_BATCH = 1440
+MIGRATED = StructType(METRICS_V1.fields + [StructField("month", StringType())])
 LOOKUP_REGION = "Meruna"
 LOOKUP_HOURS = ("2025-05-01 00", "2025-05-31 23")
 
@@ -90,14 +94,20 @@ def order_newest_first(spark: SparkSession, root: str) -> DataFrame:
 
 def migrate(spark: SparkSession, v0: DataFrame, v1_path: str, partition_cols: Sequence[str] = MIGRATED_PARTITIONS) -> None:
     """Copy v0 into v1 (adding the hour key) by upsert: v0 stays as it is, and a re-run changes nothing."""
-    upsert(spark, mt.to_v1(v0), v1_path, V1_KEY, partition_cols)
+    rows = mt.to_v1(v0).withColumn("month", F.substring("hour", 1, 7))
+    upsert(spark, rows, v1_path, V1_KEY, partition_cols)
+
+
+def read_migrated(spark: SparkSession, path: str) -> DataFrame:
+    """The migrated v1 table with its month folder column."""
+    return read_keyed(spark, path, MIGRATED)
 
 
 def migrate_metrics_v1(spark: SparkSession, root: str) -> DataFrame:
     """Migrate the stored v0 table to v1 and return the v1 table."""
     path = work_path(spark, "metrics_v1")
     migrate(spark, Tables(spark, root).sensor_metrics, path)
-    return read_keyed(spark, path, METRICS_V1).select(*V1_COLUMNS)
+    return read_migrated(spark, path).select(*V1_COLUMNS)
 
 
 def verify_metrics_migration(spark: SparkSession, root: str) -> DataFrame:
@@ -105,16 +115,21 @@ def verify_metrics_migration(spark: SparkSession, root: str) -> DataFrame:
     v0 = Tables(spark, root).sensor_metrics
     path = work_path(spark, "metrics_v1")
     migrate(spark, v0, path)
-    return mt.verify_migration(v0, read_keyed(spark, path, METRICS_V1))
+    return mt.verify_migration(v0, read_migrated(spark, path))
 
 
 def metrics_v1_hour_lookup(
     spark: SparkSession, root: str, region: str = LOOKUP_REGION, hours: tuple[str, str] = LOOKUP_HOURS
 ) -> DataFrame:
-    """A region's v1 metrics over a range of hours, newest first; only those partitions are read."""
+    """A region's v1 metrics over a range of hours, newest first.
+
+    The hour range also bounds the month folders, so the scan reads only the
+    requested region's folders for those months.
+    """
     path = work_path(spark, "metrics_v1")
     migrate(spark, Tables(spark, root).sensor_metrics, path)
-    rows = read_keyed(spark, path, METRICS_V1).where((F.col("region") == region) & F.col("hour").between(*hours))
+    months = F.col("month").between(hours[0][:7], hours[1][:7])
+    rows = read_migrated(spark, path).where((F.col("region") == region) & months & F.col("hour").between(*hours))
     return position_desc(rows.select(*V1_COLUMNS), ["region"], "timestamp", _day_bucket())
 
 
@@ -127,9 +142,11 @@ def compact_metrics_partitions(spark: SparkSession, root: str, table: str = "met
     """
     source = work_path(spark, "metrics_v1")
     migrate(spark, Tables(spark, root).sensor_metrics, source)
-    rows = read_keyed(spark, source, METRICS_V1).withColumn("day", F.substring("hour", 1, 10))
+    rows = read_migrated(spark, source).select(*V1_COLUMNS).withColumn("day", F.substring("hour", 1, 10))
     target = work_path(spark, "metrics_v1_compact")
-    rows.repartition(*COMPACT_PARTITIONS).write.partitionBy(*COMPACT_PARTITIONS).parquet(target)
+    rows.repartition(*COMPACT_PARTITIONS).sortWithinPartitions(*COMPACT_PARTITIONS, F.col("timestamp").desc()).write.partitionBy(
+        *COMPACT_PARTITIONS
+    ).parquet(target)
     publish_table(spark, table, target)
     return spark.table(table).select(*V1_COLUMNS)
 

@@ -51,8 +51,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned as is and the planner picks a
-    shuffle join (adaptive execution may still broadcast it at run time).
-    The count is a cheap job for the small dimension tables this is meant for.
+    shuffle join. Meant for stored dimension tables (the region map), where
+    the count reads little. Small tables derived inside a job (calendars,
+    bucket offsets) are not counted, since a count would re-run the job's
+    upstream; their joins are left to adaptive execution, which broadcasts a
+    side once its measured shuffle size is under the threshold.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.session import bounded_broadcast, work_path
+from tidewatch.session import work_path
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,7 +85,7 @@ def upsert(
         return
     columns = new_rows.columns
     stored = read_keyed(spark, path, new_rows.schema).select(*columns)
-    touched = bounded_broadcast(new_rows.select(*partition_cols).distinct())
+    touched = new_rows.select(*partition_cols).distinct()
     stored_touched = stored.join(touched, partition_cols, "left_semi")
     if version:
         merged = latest_per_key(stored_touched.unionByName(new_rows), keys, version)

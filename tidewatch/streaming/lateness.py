@@ -12,16 +12,21 @@ from tidewatch.operators.lateness import approx_profile
 from tidewatch.streaming.common import run
 from tidewatch.streaming.landing import distinct_envelopes
 
-_TIME_ONLY = StructType([StructField("timestamp", StringType())])
+_TIME_ONLY = StructType([StructField("timestamp", StringType()), StructField("_corrupt", StringType())])
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def message_lateness(envelopes: DataFrame) -> DataFrame:
     """Broker time minus event time of each message whose payload carries a valid timestamp.
 
-    Only the timestamp field is parsed; other fields do not matter here.
+    Only the timestamp field is parsed; other fields do not matter here, but
+    the payload must be a well-formed JSON object. The one-element explode
+    keeps the parse from being copied into the pushed-down filter.
     """
-    ts = F.from_json(F.col("payload").cast("string"), _TIME_ONLY)["timestamp"]
-    rows = envelopes.withColumn("event_time", event_time(ts)).where(F.col("event_time").isNotNull())
+    parsed = F.from_json(F.col("payload").cast("string"), _TIME_ONLY, _OPTIONS)
+    ts = F.when(F.col("_p._corrupt").isNull(), F.col("_p.timestamp"))
+    rows = envelopes.select("*", F.explode(F.array(parsed)).alias("_p"))
+    rows = rows.withColumn("event_time", event_time(ts)).where(F.col("event_time").isNotNull())
     return rows.select(lateness_seconds("msg_time", "event_time").alias("lateness"))
 
 
