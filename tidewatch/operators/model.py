@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +38,19 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline(max_iter: int = 200, tol: float = 1e-10) -> Pipeline:
-    """Feature assembly and unpenalised logistic regression (maximum likelihood)."""
+def risk_pipeline(max_iter: int = 50, tol: float = 1e-10) -> Pipeline:
+    """Feature assembly and unpenalised logistic regression (maximum likelihood).
+
+    A binomial GLM with logit link fit by iteratively reweighted least
+    squares: each iteration is one distributed pass that sums a 5 x 5 normal
+    system, and Newton steps converge in a handful of passes.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, tol=tol
+    glm = GeneralizedLinearRegression(
+        family="binomial", link="logit", featuresCol="features", labelCol="label",
+        predictionCol="probability", regParam=0.0, maxIter=max_iter, tol=tol,
     )
-    return Pipeline(stages=[assembler, lr])
+    return Pipeline(stages=[assembler, glm])
 
 
 def train(training_rows: DataFrame, model_path: str) -> PipelineModel:
@@ -73,8 +78,7 @@ def score_with_model(windows: DataFrame, model_path: str) -> DataFrame:
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
     scored = model.transform(windows)
-    prob = vector_to_array("probability")[1]
-    return scored.withColumn("flood_risk", F.when(complete, prob)).drop("features", "rawPrediction", "probability", "prediction")
+    return scored.withColumn("flood_risk", F.when(complete, F.col("probability"))).drop("features", "probability")
 
 
 def evaluate(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tidewatch.operators import model as md
 from tidewatch.operators import rainfall as rn
 from tidewatch.operators import readings as rd
 from tidewatch.operators.metrics import compact_updates
-from tidewatch.operators.validation import distinct_messages, validate
+from tidewatch.operators.validation import write_validated
 from tidewatch.operators.watermark import accepted_means, batch_calendar, batch_groups, mark_late
 from tidewatch.operators.windows import window_means, with_window
 from tidewatch.plans.common import Tables
@@ -100,29 +100,26 @@ def flood_risk_batch_recompute(spark: SparkSession, root: str, table_path: str |
     return read_v1(spark, path)
 
 
-def replay_stream_metrics(t: Tables, regions: Sequence[str], shared: bool) -> DataFrame:
+def replay_stream_metrics(t: Tables, validated: DataFrame, regions: Sequence[str], shared: bool) -> DataFrame:
     """The final metrics table the flood-risk stream reaches, rebuilt from the landed topic.
 
     Micro-batch k holds the messages of the k-th non-empty minute of broker
-    time. Messages are validated and pre-aggregated per (region, window,
-    minute); groups of ``regions`` are then flagged by the watermark rule
-    and the accepted ones merged into window means.
+    time. Validated messages are pre-aggregated per (region, window, minute);
+    groups of ``regions`` are then flagged by the watermark rule and the
+    accepted ones merged into window means.
     """
-    checked = validate(distinct_messages(t.reading_messages))
-    groups = batch_groups(with_window(checked), F.date_trunc("minute", "msg_time"))
+    groups = batch_groups(with_window(validated), F.date_trunc("minute", "msg_time"))
     kept = groups.where(F.col("window_start").isNotNull() & F.col("region").isin(list(regions)))
     marked = mark_late(kept.join(batch_calendar(groups), "batch"), () if shared else ("region",))
     return to_metrics(accepted_means(marked), t.rainfall_hourly)
 
 
 def _stream_table(spark: SparkSession, root: str, regions: Sequence[str], shared: bool) -> DataFrame:
+    """Validate once into valid and quarantine folders, then rebuild and upsert the stream's table."""
     t = Tables(spark, root)
-    quarantine = validate(distinct_messages(t.reading_messages)).where(~F.col("is_valid"))
-    quarantine.select("msg_partition", "msg_offset", "msg_time", "payload", "reasons").write.parquet(
-        work_path(spark, "quarantine")
-    )
+    validated = write_validated(spark, t.reading_messages)
     path = work_path(spark, "metrics_v1")
-    upsert(spark, stored(replay_stream_metrics(t, regions, shared)), path, V1_KEY, V1_LAYOUT)
+    upsert(spark, stored(replay_stream_metrics(t, validated, regions, shared)), path, V1_KEY, V1_LAYOUT)
     return read_v1(spark, path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.schemas import METRICS_V1, V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STORED
 from tidewatch.session import work_path
-from tidewatch.sources.keyed import read_keyed, upsert, write_keyed
+from tidewatch.sources.keyed import read_keyed, upsert, write_keyed, writers
 from tidewatch.sources.tables import stream_table
 from tidewatch.streaming.common import drain
 from tidewatch.streaming.metrics import alert_stream, upsert_stream
@@ -134,35 +134,31 @@ def metrics_v1_hour_lookup(
 
 
 def compact_metrics_partitions(spark: SparkSession, root: str, table: str = "metrics_v1") -> DataFrame:
-    """Rewrite the v1 table into one folder per region and day, then repoint the catalog table.
+    """Rewrite the v1 table into one file per region and day, then repoint the catalog name.
 
-    The new layout is written to a new location; readers keep the old one
-    until ``ALTER TABLE ... SET LOCATION`` switches the table in one catalog
-    operation. Rows and values are unchanged.
+    The new layout is written to a new location while readers keep using the
+    old one; a single catalog operation then switches the name ``table``
+    (a view over the files) to the new location. Rows and values are unchanged.
     """
     source = work_path(spark, "metrics_v1")
     migrate(spark, Tables(spark, root).sensor_metrics, source)
     rows = read_migrated(spark, source).select(*V1_COLUMNS).withColumn("day", F.substring("hour", 1, 10))
     target = work_path(spark, "metrics_v1_compact")
-    rows.repartition(*COMPACT_PARTITIONS).sortWithinPartitions(*COMPACT_PARTITIONS, F.col("timestamp").desc()).write.partitionBy(
+    rows.repartition(writers(rows), *COMPACT_PARTITIONS).sortWithinPartitions(*COMPACT_PARTITIONS, F.col("timestamp").desc()).write.partitionBy(
         *COMPACT_PARTITIONS
     ).parquet(target)
     publish_table(spark, table, target)
-    return spark.table(table).select(*V1_COLUMNS)
+    return spark.table(table)
 
 
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point catalog table ``name`` at ``path`` (creating it on first use) and register its partitions."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in METRICS_V1.fields if f.name != "region")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        spark.sql(
-            f"CREATE TABLE {name} ({cols}, `region` string, `day` string) USING parquet "
-            f"PARTITIONED BY (region, day) LOCATION '{path}'"
-        )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
+    """Point the catalog name ``name`` at the v1 files under ``path`` in one catalog operation.
+
+    Partition values are read as text, whatever they look like.
+    """
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in METRICS_V1.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{path}`")
 
 
 def localize_metric_times(spark: SparkSession, root: str) -> DataFrame:

@@ -46,10 +46,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def writers(df: DataFrame) -> int:
+    """Number of write tasks: the session's shuffle partitions.
+
+    Given explicitly, so adaptive execution does not coalesce a small table
+    into one task that would then write every folder alone.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_keyed(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace the partitions present in ``df`` (dynamic overwrite); others stay."""
+    """Replace the partitions present in ``df`` (dynamic overwrite); others stay.
+
+    Rows are hashed by the partition columns, so each folder gets one file.
+    """
     (
-        df.repartition(*partition_cols)
+        df.repartition(writers(df), *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
