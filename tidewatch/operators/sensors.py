@@ -50,8 +50,10 @@ def temperature_spikes(readings: DataFrame, trailing: int = TRAILING_READINGS, z
     order, cut into chunks of ``chunk_rows``, and the last ``trailing`` rows of
     each chunk are copied into the next one. A trailing window inside each
     chunk then sees exactly the previous ``trailing`` readings, and a busy
-    sensor spreads over many tasks.
+    sensor spreads over many tasks. ``chunk_rows`` must be at least ``trailing``.
     """
+    if chunk_rows < trailing:
+        raise ValueError("chunk_rows must be at least the trailing window")
     rows = (
         timed(readings)
         .where(F.col("sensor_id").isNotNull() & is_clean("temperature"))
