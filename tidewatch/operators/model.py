@@ -38,7 +38,7 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline(max_iter: int = 50, tol: float = 1e-10) -> Pipeline:
+def risk_pipeline(max_iter: int = 25, tol: float = 1e-8) -> Pipeline:
     """Feature assembly and unpenalised logistic regression (maximum likelihood).
 
     A binomial GLM with logit link fit by iteratively reweighted least
