@@ -211,3 +211,33 @@ def active_sensors(counted_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
     return rows.groupBy("region", hour_label("event_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.approx_count_distinct("sensor_id", rsd).alias("approx_sensors")
     )
+
+
+# A sensor-day whose mean offset from its region reaches this many °C is drifting.
+DRIFT_DEGREES = 2.0
+
+
+def drift(counted_rows: DataFrame, threshold: float = DRIFT_DEGREES) -> DataFrame:
+    """Per sensor and UTC day: mean offset of its clean temperatures from its peers in the region.
+
+    Peers are the other sensors of the same region and hour. Both sides are
+    pre-aggregated first: per (region, hour) the sum and count of all clean
+    readings, per (sensor, region, hour) the sensor's own. The peer mean is
+    (region sum - own sum) / (region count - own count), and a group's offset
+    sum is own sum - own count * peer mean, so the join and everything after
+    it run on aggregates. Hours where a sensor has no peers do not count.
+    """
+    rows = counted_rows.where(F.col("sensor_id").isNotNull() & is_clean("temperature")).withColumn(
+        "hour", hour_label("event_time")
+    )
+    t = F.col("temperature").cast("double")
+    regional = rows.groupBy("region", "hour").agg(F.sum(t).alias("_rs"), F.count(F.lit(1)).alias("_rn"))
+    own = rows.groupBy("sensor_id", "region", "hour").agg(F.sum(t).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    joined = own.join(regional, ["region", "hour"]).where(F.col("_rn") > F.col("_n"))
+    peer_mean = (F.col("_rs") - F.col("_s")) / (F.col("_rn") - F.col("_n"))
+    joined = joined.withColumn("_offset", F.col("_s") - F.col("_n") * peer_mean)
+    out = joined.groupBy("sensor_id", F.substring("hour", 1, 10).cast("date").alias("day")).agg(
+        F.sum("_n").alias("n_readings"),
+        (F.sum("_offset") / F.sum("_n")).alias("mean_offset"),
+    )
+    return out.withColumn("drifting", F.abs("mean_offset") >= threshold)

@@ -123,3 +123,9 @@ def sensor_grid_map(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sensors.active_sensors(rd.counted(t.sensor_readings, t.region_zones))
+
+
+def sensor_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and day: how far its clean temperatures sit from its region's hourly mean."""
+    t = Tables(spark, root)
+    return sensors.drift(rd.counted(t.sensor_readings, t.region_zones))
