@@ -207,3 +207,38 @@ def test_alert_and_upsert_streams_survive_restart(spark, scratch):
     assert got == [(w1, 5, 0.9), (w2, 6, 0.81)]
     final = {r.timestamp: round(r.flood_risk, 3) for r in spark.read.parquet(table).collect()}
     assert final == {w1: 0.95, w2: 0.2}
+
+
+def test_shared_watermark_stream_equals_replay(spark, scratch):
+    """A busy region closes a quiet region's windows when both share one query."""
+    plan = [
+        [("08:00:00", 10, "Meruna"), ("08:00:30", 20, "Tavelo")],
+        [("08:30:00", 11, "Meruna")],
+        [("08:31:00", 12, "Meruna"), ("08:02:00", 40, "Tavelo")],
+        [("08:03:00", 50, "Tavelo"), ("08:32:00", 13, "Meruna"), ("08:29:00", 30, "Tavelo")],
+        [("08:04:00", 60, "Tavelo")],
+    ]
+    batches, offset = [], 0
+    for k, rows in enumerate(plan):
+        out = []
+        for ts, temp, region in rows:
+            out.append({"msg_partition": 1, "msg_offset": offset, "topic": "t", "payload": payload(ts, temp, region),
+                        "msg_time": pd.Timestamp("2025-04-01 10:00:00", tz="UTC") + pd.Timedelta(minutes=k)})
+            offset += 1
+        batches.append(out)
+    folder, table, ckpt = f"{scratch}/in", f"{scratch}/v1", f"{scratch}/ckpt"
+    write_batches(folder, batches, ENVELOPE_ARROW)
+    envelopes = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
+    drain(flood_risk_stream(spark, envelopes, rain_table(spark), ["Meruna", "Tavelo"], table, ckpt))
+    streamed = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in read_keyed(spark, table, V1_STORED).collect()}
+
+    class T:
+        rainfall_hourly = rain_table(spark)
+
+    validated = validate(spark.read.schema(ENVELOPE).parquet(folder))
+    replayed = replay_stream_metrics(T, validated, ["Meruna", "Tavelo"], shared=True)
+    got = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in replayed.collect()}
+    assert got == streamed
+    own = replay_stream_metrics(T, validated, ["Meruna", "Tavelo"], shared=False)
+    own = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in own.collect()}
+    assert own[("Tavelo", "2025-04-01 08:00:00")] != got[("Tavelo", "2025-04-01 08:00:00")]

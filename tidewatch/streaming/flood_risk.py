@@ -78,6 +78,8 @@ def flood_risk_stream(
     windows = window_metrics_stream(envelopes, regions, delay)
 
     def write(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():  # watermark-only batches change no window
+            return
         rows = score_windows(batch, rain).withColumn("day", F.substring("hour", 1, 10))
         upsert(spark, rows, table_path, V1_KEY, partition_cols)
 
