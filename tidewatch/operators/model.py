@@ -38,7 +38,7 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline(max_iter: int = 25, tol: float = 1e-8) -> Pipeline:
+def risk_pipeline(max_iter: int = 15, tol: float = 1e-8) -> Pipeline:
     """Feature assembly and unpenalised logistic regression (maximum likelihood).
 
     A binomial GLM with logit link fit by iteratively reweighted least
@@ -68,12 +68,13 @@ def coefficients(spark: SparkSession, model: PipelineModel, n_rows: int) -> Data
     return spark.createDataFrame(rows, "term string, coefficient double, n_rows bigint")
 
 
-def score_with_model(windows: DataFrame, model_path: str) -> DataFrame:
-    """Load the saved model once (the plan ships it to executors) and add class-1 probability.
+def score_with_model(windows: DataFrame, model: PipelineModel | str) -> DataFrame:
+    """Add the class-1 probability of a saved model (a path is loaded once; the plan ships it to executors).
 
     Rows missing any feature get a NULL risk; unknown rainfall is not zero.
     """
-    model = PipelineModel.load(model_path)
+    if isinstance(model, str):
+        model = PipelineModel.load(model)
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()

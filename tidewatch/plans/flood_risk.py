@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,27 +140,40 @@ def _training_rows(t: Tables) -> DataFrame:
     return md.labelled(features, t.flood_labels)
 
 
-def train_flood_risk_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Fit the classifier on labelled hourly features, save it, and return its coefficients."""
+def model_path(spark: SparkSession, root: str) -> str:
+    """Where the model trained on the tables under ``root`` is saved and loaded from."""
+    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "models", f"flood_risk-{tag}", fresh=False)
+
+
+def train_flood_risk_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Fit the classifier on labelled hourly features, save it for the scoring job, return its coefficients."""
     t = Tables(spark, root)
     rows = _training_rows(t).cache()
     try:
         n = rows.count()
-        model = md.train(rows, model_path or work_path(spark, "models", "flood_risk"))
+        model = md.train(rows, path or model_path(spark, root))
     finally:
         rows.unpersist()
     return md.coefficients(spark, model, n)
 
 
 def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the model, then load it and score every window of the batch recompute."""
-    path = work_path(spark, "models", "flood_risk")
-    train_flood_risk_model(spark, root, path)
+    """Load the saved model once and score every window of the batch recompute.
+
+    The model is trained first only when none has been saved for these tables.
+    """
+    path = model_path(spark, root)
+    try:
+        model = PipelineModel.load(path)
+    except Exception:  # nothing saved yet
+        train_flood_risk_model(spark, root, path)
+        model = PipelineModel.load(path)
     t = Tables(spark, root)
     means = window_means(with_window(_complete_readings(t)), ["region", "window_start"])
     keyed = means.withColumn("timestamp", time_label("window_start")).withColumn("hour", hour_of_text("timestamp"))
     windows = rn.attach_rainfall(keyed, t.rainfall_hourly)
-    scored = md.score_with_model(windows, path)
+    scored = md.score_with_model(windows, model)
     return scored.select(
         "region", "hour", "timestamp", "avg_temperature", "avg_humidity", "avg_pressure", "rainfall", "flood_risk"
     )
