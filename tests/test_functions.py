@@ -64,3 +64,23 @@ def test_region_key_normalises_case_blanks_and_unicode_form(spark):
     df = spark.createDataFrame([(t,) for t in texts], "r string")
     got = [r.k for r in df.select(region_key("r").alias("k")).collect()]
     assert got == ["vellière", "vellière", "vellière", None]
+
+
+def test_window_partials_merge_into_window_means(spark, data_root):
+    import os
+
+    from tidewatch.operators import readings as rd
+    from tidewatch.operators.windows import merge_partials, window_averages, window_partials
+    from tidewatch.plans.common import Tables
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    merged = merge_partials(window_partials(rd.counted(t.sensor_readings, t.region_zones)))
+    direct = window_averages(t.sensor_readings).join(t.region_zones.select("region"), "region")
+
+    def rows(df):
+        out = []
+        for r in df.select("region", "window_start", "n_readings", "avg_temperature", "avg_humidity", "avg_pressure").collect():
+            out.append(tuple(x if not isinstance(x, float) else (None if x != x else round(x, 6)) for x in r))
+        return sorted(out, key=repr)
+
+    assert rows(merged) == rows(direct)

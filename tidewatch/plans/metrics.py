@@ -154,9 +154,9 @@ def compact_metrics_partitions(spark: SparkSession, root: str, table: str = "met
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
     """Point the catalog name ``name`` at the v1 files under ``path`` in one catalog operation.
 
-    Partition values are read as text, whatever they look like.
+    The view casts every column to its declared type, whatever partition
+    discovery infers from the folder names.
     """
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in METRICS_V1.fields)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{path}`")
 
