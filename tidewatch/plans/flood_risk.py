@@ -45,6 +45,11 @@ def rainfall_latest_reports(spark: SparkSession, root: str) -> DataFrame:
     return rn.latest_reports(Tables(spark, root).rainfall_hourly)
 
 
+def rainfall_correction_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: delay of first rainfall reports and of their last corrections after the hour ends."""
+    return rn.report_latency(Tables(spark, root).rainfall_hourly)
+
+
 def _windows(t: Tables) -> DataFrame:
     rows = with_window(rd.counted(t.sensor_readings, t.region_zones))
     return rows.groupBy("region", "window_start").agg(F.count(F.lit(1)).alias("n_readings"))

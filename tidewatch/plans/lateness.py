@@ -33,6 +33,13 @@ def lateness_by_region(spark: SparkSession, root: str) -> DataFrame:
     return lt.exact_profile(rows, ["region"])
 
 
+def lateness_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Exact lateness percentiles per processing zone: the delay a zone-wide query would need."""
+    t = Tables(spark, root)
+    rows = rd.routed(lt.with_lateness(t.sensor_readings), t.region_zones, "zone")
+    return lt.exact_profile(rows, ["zone"])
+
+
 def lateness_histogram(spark: SparkSession, root: str) -> DataFrame:
     return lt.minute_histogram(lt.with_lateness(Tables(spark, root).sensor_readings))
 
