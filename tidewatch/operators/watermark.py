@@ -52,6 +52,14 @@ def batch_calendar(groups: DataFrame) -> DataFrame:
     return keys.withColumn("batch_index", F.dense_rank().over(Window.orderBy("batch")) - 1)
 
 
+def progress_two_back(groups: DataFrame, scope: Sequence[str] = ("region",)) -> DataFrame:
+    """Per scope and batch k: the latest event time seen in batches up to k-2 (NULL before batch 2)."""
+    scope = list(scope)
+    per_batch = groups.groupBy(*scope, "batch_index").agg(F.max("_max_event").alias("_batch_max"))
+    upto_two_back = Window.partitionBy(*scope).orderBy("batch_index").rangeBetween(Window.unboundedPreceding, -2)
+    return per_batch.select(*scope, "batch_index", F.max("_batch_max").over(upto_two_back).alias("_progress"))
+
+
 def mark_late(
     groups: DataFrame,
     scope: Sequence[str] = ("region",),
@@ -65,19 +73,39 @@ def mark_late(
     models one query per region, () one query for all regions in ``groups``.
     """
     scope = list(scope)
-    per_batch = groups.groupBy(*scope, "batch_index").agg(F.max("_max_event").alias("_batch_max"))
-    upto_two_back = Window.partitionBy(*scope).orderBy("batch_index").rangeBetween(Window.unboundedPreceding, -2)
-    marks = per_batch.select(
-        *scope,
-        "batch_index",
-        (F.max("_batch_max").over(upto_two_back) - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("_watermark"),
-    )
     window_end = F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")
+    watermark = F.col("_progress") - F.expr(f"INTERVAL {delay_minutes} MINUTES")
     return (
-        groups.join(marks, [*scope, "batch_index"], "inner")
-        .withColumn(name, F.coalesce(window_end <= F.col("_watermark"), F.lit(False)))
-        .drop("_watermark")
+        groups.join(progress_two_back(groups, scope), [*scope, "batch_index"], "inner")
+        .withColumn(name, F.coalesce(window_end <= watermark, F.lit(False)))
+        .drop("_progress")
+    )
+
+
+def delay_tradeoff(groups: DataFrame, delays: Sequence[int], window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """For each candidate delay: readings dropped, windows emitted, and windows revised by later batches.
+
+    The stream's progress (latest event time up to batch k-2) does not depend
+    on the delay, so it is computed once; each group is then judged under
+    every delay by a generator, not a join.
+    """
+    window_end = F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")
+    judged = groups.join(progress_two_back(groups), ["region", "batch_index"], "inner")
+    judged = judged.select("*", F.explode(F.array(*[F.lit(d) for d in delays])).alias("delay_minutes"))
+    watermark = F.col("_progress") - F.make_interval(mins=F.col("delay_minutes"))
+    judged = judged.withColumn("_dropped", F.coalesce(window_end <= watermark, F.lit(False)))
+    per_window = judged.groupBy("delay_minutes", "region", "window_start").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(F.col("_dropped"), F.col("_n")).otherwise(0)).alias("_dropped_rows"),
+        F.count_if(~F.col("_dropped")).alias("_emissions"),
     )
+    return per_window.groupBy("delay_minutes").agg(
+        F.sum("_rows").alias("n_readings"),
+        F.sum("_dropped_rows").alias("n_dropped"),
+        F.count_if(F.col("_emissions") > 0).alias("n_windows"),
+        F.count_if(F.col("_emissions") > 1).alias("n_revised_windows"),
+        F.sum("_emissions").alias("n_emissions"),
+    ).withColumn("delay_minutes", F.col("delay_minutes").cast("int"))
 
 
 def accepted_means(marked: DataFrame) -> DataFrame:

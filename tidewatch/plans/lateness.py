@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import lateness as lt
 from tidewatch.operators import readings as rd
-from tidewatch.operators.watermark import batch_calendar, batch_groups, mark_late, revision_log
+from tidewatch.operators.watermark import batch_calendar, batch_groups, delay_tradeoff, mark_late, revision_log
 from tidewatch.operators.windows import with_window
 from tidewatch.plans.common import Tables
 from tidewatch.session import work_path
@@ -61,15 +61,29 @@ def lateness_profile_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(summary)
 
 
-def _replayed(spark: SparkSession, root: str, scope: tuple[str, ...]) -> DataFrame:
-    """Landing-batch groups of counted readings, flagged where the watermark drops them.
+def _counted_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Counted readings pre-aggregated per (region, window, landing batch), with the batch's stream position.
 
     Micro-batch k is the k-th distinct landing batch_id of all readings.
     """
     t = Tables(spark, root)
     groups = batch_groups(with_window(rd.with_event_time(t.sensor_readings)), F.col("batch_id"))
     counted = rd.routed(groups.where(F.col("window_start").isNotNull()), t.region_zones)
-    return mark_late(counted.join(batch_calendar(groups), "batch"), scope)
+    return counted.join(batch_calendar(groups), "batch")
+
+
+def _replayed(spark: SparkSession, root: str, scope: tuple[str, ...]) -> DataFrame:
+    """Landing-batch groups of counted readings, flagged where the watermark drops them."""
+    return mark_late(_counted_groups(spark, root), scope)
+
+
+def watermark_revision_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per candidate delay: readings dropped, windows emitted, and windows later batches revise.
+
+    A short delay drops more late readings; a long one keeps windows open
+    and re-emits them more often. Read next to the coverage report.
+    """
+    return delay_tradeoff(_counted_groups(spark, root), lt.CANDIDATE_DELAYS)
 
 
 def watermark_drop_report(spark: SparkSession, root: str) -> DataFrame:
