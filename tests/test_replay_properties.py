@@ -19,7 +19,8 @@ def frame(spark, rows):
 
 def replayed(df):
     groups = batch_groups(with_window(df), F.col("batch"))
-    marked = mark_late(groups.join(batch_calendar(groups), "batch"), ("region",))
+    kept = groups.where(F.col("window_start").isNotNull())
+    marked = mark_late(kept.join(batch_calendar(groups), "batch"), ("region",))
     return {(r.region, r.window_start): (r.n_readings, round(r.avg_temperature, 6)) for r in accepted_means(marked).collect()}
 
 
@@ -55,3 +56,14 @@ def test_row_older_than_two_batches_of_progress_is_dropped(spark):
     ]
     got = replayed(frame(spark, rows))
     assert got[("A", BASE.replace(tzinfo=None))] == (1, 1.0)
+
+
+def test_batch_of_only_untimed_rows_still_counts_as_a_batch(spark):
+    """The drop test looks two micro-batches back, counting batches whose rows all lack a valid time."""
+    rows = [
+        ("A", BASE + dt.timedelta(minutes=40), 1.0, 1.0, 1.0, 0),
+        ("A", None, 5.0, 1.0, 1.0, 1),
+        ("A", BASE + dt.timedelta(minutes=1), 9.0, 1.0, 1.0, 2),
+    ]
+    got = replayed(frame(spark, rows))
+    assert (BASE.replace(tzinfo=None)) not in {w for _, w in got}

@@ -49,8 +49,16 @@ def hour_of_text(text: Column | str) -> Column:
 
 
 def window_start(ts: Column | str, minutes: int = WINDOW_MINUTES) -> Column:
-    """Start of the epoch-aligned tumbling window holding ``ts``: [start, start + minutes)."""
-    return F.window(_col(ts), f"{minutes} minutes").start
+    """Start of the epoch-aligned tumbling window holding ``ts``: [start, start + minutes).
+
+    Plain arithmetic, NULL for a NULL time. ``F.window`` would also make the
+    optimizer drop every row whose time is NULL, which batch jobs must not
+    do when those rows still mark a micro-batch. Streaming aggregates use
+    ``F.window`` itself, which the watermark needs.
+    """
+    step = minutes * 60 * 1_000_000
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
 def epoch_seconds(ts: Column | str) -> Column:
