@@ -95,15 +95,21 @@ def upsert(
     if not table_exists(spark, path):
         write_keyed(new_rows, path, partition_cols)
         return
-    columns = new_rows.columns
-    stored = read_keyed(spark, path, new_rows.schema).select(*columns)
-    touched = new_rows.select(*partition_cols).distinct()
-    stored_touched = stored.join(touched, partition_cols, "left_semi")
-    if version:
-        merged = latest_per_key(stored_touched.unionByName(new_rows), keys, version)
-    else:
-        kept = stored_touched.join(new_rows.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(new_rows)
-    staged = work_path(spark, "staging")
-    merged.write.parquet(staged)
-    write_keyed(spark.read.schema(new_rows.schema).parquet(staged), path, partition_cols)
+    # New rows are keyed metrics (aggregates), used three times below; keep
+    # them so the upstream aggregation runs once.
+    new_rows = new_rows.persist()
+    try:
+        columns = new_rows.columns
+        stored = read_keyed(spark, path, new_rows.schema).select(*columns)
+        touched = new_rows.select(*partition_cols).distinct()
+        stored_touched = stored.join(touched, partition_cols, "left_semi")
+        if version:
+            merged = latest_per_key(stored_touched.unionByName(new_rows), keys, version)
+        else:
+            kept = stored_touched.join(new_rows.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(new_rows)
+        staged = work_path(spark, "staging")
+        merged.write.parquet(staged)
+    finally:
+        new_rows.unpersist()
+    write_keyed(spark.read.schema(merged.schema).parquet(staged), path, partition_cols)

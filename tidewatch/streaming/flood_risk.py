@@ -78,9 +78,13 @@ def flood_risk_stream(
     windows = window_metrics_stream(envelopes, regions, delay)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():  # watermark-only batches change no window
-            return
-        rows = score_windows(batch, rain).withColumn("day", F.substring("hour", 1, 10))
-        upsert(spark, rows, table_path, V1_KEY, partition_cols)
+        batch = batch.persist()  # the changed windows of this batch, read more than once
+        try:
+            if batch.isEmpty():  # watermark-only batches change no window
+                return
+            rows = score_windows(batch, rain).withColumn("day", F.substring("hour", 1, 10))
+            upsert(spark, rows, table_path, V1_KEY, partition_cols)
+        finally:
+            batch.unpersist()
 
     return run(windows, checkpoint, write, output_mode="update", available_now=available_now)
