@@ -67,3 +67,15 @@ def test_auc_and_log_loss_equal_pairwise_brute_force(spark):
     assert (got.n_rows, got.n_positive) == (len(scores), len(pos))
     assert math.isclose(got.auc, wins / (len(pos) * len(neg)), rel_tol=1e-12)
     assert math.isclose(got.log_loss, loss, rel_tol=1e-9)
+
+
+def test_one_class_and_empty_inputs_give_null_not_errors(spark):
+    from tidewatch.operators.lateness import watermark_coverage
+
+    rows = [r[:4] + (0.0,) for r in made_up_rows(20)]
+    df = spark.createDataFrame(rows, "avg_temperature double, avg_humidity double, avg_pressure double, rainfall double, label double")
+    got = md.evaluate(df).collect()[0]
+    assert got.n_positive == 0 and got.auc is None and got.log_loss is not None
+    empty = spark.createDataFrame([], "lateness bigint")
+    cov = watermark_coverage(empty).collect()
+    assert len(cov) == 6 and all(r.coverage is None and r.recommended is False for r in cov)

@@ -84,7 +84,7 @@ def watermark_coverage(
     One aggregate counts all delays at once; negative lateness is covered.
     """
     shares = lateness.agg(
-        *[(F.count_if(F.col("lateness") <= d * 60) / F.count(F.lit(1))).alias(f"d{d}") for d in delays]
+        *[F.try_divide(F.count_if(F.col("lateness") <= d * 60), F.count(F.lit(1))).alias(f"d{d}") for d in delays]
     )
     rows = shares.select(
         F.explode(

@@ -28,7 +28,8 @@ def to_v1(v0: DataFrame) -> DataFrame:
 
 
 def window_time(col: str = "timestamp"):
-    return F.to_timestamp(F.col(col), TIME_FORMAT)
+    """The stored window-start text as a UTC timestamp (NULL when malformed, never an error)."""
+    return F.try_to_timestamp(F.col(col), F.lit(TIME_FORMAT))
 
 
 def emission_latency(updates: DataFrame) -> DataFrame:

@@ -107,6 +107,6 @@ def evaluate(rows: DataFrame) -> DataFrame:
     return ranked.agg(
         n_all.cast("bigint").alias("n_rows"),
         n_pos.cast("bigint").alias("n_positive"),
-        (wins / (n_pos * (n_all - n_pos))).alias("auc"),
-        (loss / n_all).alias("log_loss"),
+        F.try_divide(wins, n_pos * (n_all - n_pos)).alias("auc"),
+        F.try_divide(loss, n_all).alias("log_loss"),
     )

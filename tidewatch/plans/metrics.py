@@ -165,7 +165,7 @@ def localize_metric_times(spark: SparkSession, root: str) -> DataFrame:
     """Stored UTC window times shown in each mapped region's local wall-clock time."""
     t = Tables(spark, root)
     rows = t.sensor_metrics.join(region_map(t.region_zones, "time_zone"), "region", "inner")
-    local = F.from_utc_timestamp(F.to_timestamp("timestamp", TIME_FORMAT), F.col("time_zone"))
+    local = F.from_utc_timestamp(F.try_to_timestamp("timestamp", F.lit(TIME_FORMAT)), F.col("time_zone"))
     return rows.select(
         "region", "timestamp", "time_zone", F.date_format(local, TIME_FORMAT).alias("local_timestamp"), "avg_temperature", "flood_risk"
     )
