@@ -42,6 +42,7 @@ def to_metrics(windows: DataFrame, rain: DataFrame) -> DataFrame:
 
 
 def rainfall_latest_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One rainfall value per region and hour: the latest correction (larger value on a tie), with the report count."""
     return rn.latest_reports(Tables(spark, root).rainfall_hourly)
 
 
@@ -63,6 +64,7 @@ def enrich_rainfall(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rainfall_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per mapped region: windows, windows with no rainfall report, and windows whose latest report is NULL (no risk)."""
     t = Tables(spark, root)
     windows = _windows(t).withColumn("hour", F.date_format("window_start", "yyyy-MM-dd HH"))
     return rn.rainfall_coverage(rn.attach_rainfall(windows, t.rainfall_hourly))
@@ -185,4 +187,5 @@ def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_flood_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """AUC and log loss of the stand-in risk score on surveyed region-hours with complete features."""
     return md.evaluate(_training_rows(Tables(spark, root)))

@@ -41,14 +41,17 @@ def lateness_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lateness_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per whole lateness minute and the cumulative share, to read the coverage of any delay."""
     return lt.minute_histogram(lt.with_lateness(Tables(spark, root).sensor_readings))
 
 
 def clock_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors with readings stamped ahead of their arrival, which would push a watermark forward."""
     return lt.clock_skew(lt.with_lateness(Tables(spark, root).sensor_readings))
 
 
 def watermark_tuning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of each candidate delay (5 to 30 minutes) and the smallest one covering 95% of readings."""
     return lt.watermark_coverage(lt.with_lateness(Tables(spark, root).sensor_readings))
 
 

@@ -144,9 +144,10 @@ def compact_metrics_partitions(spark: SparkSession, root: str, table: str = "met
     migrate(spark, Tables(spark, root).sensor_metrics, source)
     rows = read_migrated(spark, source).select(*V1_COLUMNS).withColumn("day", F.substring("hour", 1, 10))
     target = work_path(spark, "metrics_v1_compact")
-    rows.repartition(writers(rows), *COMPACT_PARTITIONS).sortWithinPartitions(*COMPACT_PARTITIONS, F.col("timestamp").desc()).write.partitionBy(
-        *COMPACT_PARTITIONS
-    ).parquet(target)
+    laid_out = rows.repartition(writers(rows), *COMPACT_PARTITIONS).sortWithinPartitions(
+        *COMPACT_PARTITIONS, F.col("timestamp").desc()
+    )
+    laid_out.write.partitionBy(*COMPACT_PARTITIONS).parquet(target)
     publish_table(spark, table, target)
     return spark.table(table)
 
@@ -167,15 +168,22 @@ def localize_metric_times(spark: SparkSession, root: str) -> DataFrame:
     rows = t.sensor_metrics.join(region_map(t.region_zones, "time_zone"), "region", "inner")
     local = F.from_utc_timestamp(F.try_to_timestamp("timestamp", F.lit(TIME_FORMAT)), F.col("time_zone"))
     return rows.select(
-        "region", "timestamp", "time_zone", F.date_format(local, TIME_FORMAT).alias("local_timestamp"), "avg_temperature", "flood_risk"
+        "region",
+        "timestamp",
+        "time_zone",
+        F.date_format(local, TIME_FORMAT).alias("local_timestamp"),
+        "avg_temperature",
+        "flood_risk",
     )
 
 
 def emission_latency_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: seconds from a window's end to its first written row (p50, p95, max), the alerting latency."""
     return mt.emission_latency(Tables(spark, root).metric_updates)
 
 
 def revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per window key: emissions, first and last batch, and how far late revisions moved temperature and risk."""
     return mt.revision_impact(Tables(spark, root).metric_updates)
 
 
@@ -187,15 +195,18 @@ def flood_alerts(spark: SparkSession, root: str, threshold: float = mt.ALERT_THR
 
 
 def flood_alert_episodes(spark: SparkSession, root: str, threshold: float = mt.ALERT_THRESHOLD) -> DataFrame:
+    """Each region's runs of back-to-back alerting windows, with start, end, length and peak risk."""
     current = mt.alerts(mt.compact_updates(Tables(spark, root).metric_updates), threshold)
     return mt.alert_episodes(current)
 
 
 def top_risk_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-risk current windows of each UTC day, ties by region and time."""
     return mt.top_risk_windows(mt.compact_updates(Tables(spark, root).metric_updates))
 
 
 def daily_risk_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and UTC day of the stored v0 history: windows, scored windows, mean and peak risk, mean temperature."""
     return mt.daily_risk(Tables(spark, root).sensor_metrics)
 
 

@@ -46,6 +46,7 @@ def quality_rule_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Quality-rule counts and error rate by zone, region and hour, with subtotals at each level."""
     t = Tables(spark, root)
     return reports.quality_error_rates(rd.counted(t.sensor_readings, t.region_zones, "zone"))
 
@@ -73,54 +74,66 @@ def unrouted_region_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_region_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per mapped region and event hour: readings, distinct sensors, clean-temperature range and means."""
     t = Tables(spark, root)
     return reports.hourly_region_summary(rd.counted(t.sensor_readings, t.region_zones))
 
 
 def daily_region_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Daily means per mapped region and the change of clean mean temperature from the day before."""
     t = Tables(spark, root)
     return reports.daily_region_trends(rd.counted(t.sensor_readings, t.region_zones))
 
 
 def zone_region_hour_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and clean-temperature mean by zone, region and hour, with subtotals at each level."""
     t = Tables(spark, root)
     return reports.zone_region_hour_rollup(rd.counted(t.sensor_readings, t.region_zones, "zone"))
 
 
 def region_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Region texts that miss the map only by case, surrounding blanks or Unicode form, with their map name."""
     t = Tables(spark, root)
     return sensors.name_variants(t.sensor_readings, t.region_zones)
 
 
 def sensor_region_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors whose readings name two or more regions after normalising the text."""
     return sensors.region_conflicts(Tables(spark, root).sensor_readings)
 
 
 def temperature_spike_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Clean readings more than three trailing standard deviations from the sensor's previous 12 readings."""
     return sensors.temperature_spikes(Tables(spark, root).sensor_readings)
 
 
 def silent_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches over 15 minutes between a sensor's consecutive distinct event times."""
     return sensors.silent_gaps(Tables(spark, root).sensor_readings)
 
 
 def sensor_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor: volume, event span, rows with a bad time, rule faults, region texts, last arrival."""
     return sensors.activity_summary(Tables(spark, root).sensor_readings)
 
 
 def duplicate_reading_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct readings, exact re-landed repeats and later resends."""
     return sensors.duplicate_profile(Tables(spark, root).sensor_readings)
 
 
 def anonymize_locations(spark: SparkSession, root: str, key: str = TOKEN_KEY) -> DataFrame:
+    """Readings with keyed sensor tokens and positions coarsened to a 0.1-degree grid."""
     return sensors.anonymize(Tables(spark, root).sensor_readings, key)
 
 
 def sensor_grid_map(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, sensors and clean means per one-degree cell and event hour."""
     return sensors.grid_map(Tables(spark, root).sensor_readings)
 
 
 def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct sensors per mapped region and event hour, with exact reading counts."""
     t = Tables(spark, root)
     return sensors.active_sensors(rd.counted(t.sensor_readings, t.region_zones))
 

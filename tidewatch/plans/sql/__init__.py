@@ -17,4 +17,5 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a reference SQL file."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -37,6 +37,7 @@ def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True

@@ -8,6 +8,7 @@ from tidewatch.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """The file of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
