@@ -91,3 +91,15 @@ def test_avro_export_reads_back_bit_identical(spark, data_root):
 
     assert src.where(F.isnan("temperature")).count() > 0
     assert bits(back) == bits(src)
+
+
+def test_avro_rejects_plus_exported_equal_input(spark, data_root, scratch):
+    from tidewatch.sources import avro
+
+    readings = Tables(spark, os.path.join(data_root, "odd")).sensor_readings
+    avro.export(readings, f"{scratch}/avro", f"{scratch}/rejects")
+    exported = avro.read_back(spark, f"{scratch}/avro").count()
+    rejected = spark.read.parquet(f"{scratch}/rejects")
+    assert rejected.count() > 0
+    assert exported + rejected.count() == readings.count()
+    assert rejected.where(avro.meets_contract()).count() == 0
