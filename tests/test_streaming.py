@@ -242,3 +242,32 @@ def test_shared_watermark_stream_equals_replay(spark, scratch):
     own = replay_stream_metrics(T, validated, ["Meruna", "Tavelo"], shared=False)
     own = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in own.collect()}
     assert own[("Tavelo", "2025-04-01 08:00:00")] != got[("Tavelo", "2025-04-01 08:00:00")]
+
+
+def test_lateness_stream_resumes_and_counts_copies_once(spark, scratch):
+    from tidewatch.streaming.lateness import lateness_profile_stream
+
+    folder, summary, ckpt = f"{scratch}/in", f"{scratch}/summary", f"{scratch}/ckpt"
+    batches = trace_envelopes()
+    batches[3] = batches[3] + batches[2]  # a re-landed copy of a message
+    batches[4] = batches[4] + [dict(batches[4][0], msg_offset=99, payload=b"{broken")]
+    stream = lambda: spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
+    write_batches(folder, batches[:3], ENVELOPE_ARROW)
+    drain(lateness_profile_stream(stream(), summary, ckpt))
+    write_batches(folder, batches[3:], ENVELOPE_ARROW, start=3)
+    drain(lateness_profile_stream(stream(), summary, ckpt))
+    lateness = []
+    for k, batch in enumerate(TRACE):
+        arrival = pd.Timestamp("2025-04-01 09:00:00") + pd.Timedelta(minutes=k)
+        lateness += [int((arrival - pd.Timestamp(f"2025-04-01 {ts}")).total_seconds()) for ts, _ in batch]
+    lateness.sort()
+
+    def disc(q):
+        import math
+
+        return lateness[max(math.ceil(q * len(lateness)), 1) - 1]
+
+    row = spark.read.parquet(summary).collect()
+    assert len(row) == 1
+    got = row[0]
+    assert (got.median_lateness, got.p95_lateness, got.p99_lateness, got.p999_lateness) == (disc(0.5), disc(0.95), disc(0.99), disc(0.999))
