@@ -271,3 +271,23 @@ def test_lateness_stream_resumes_and_counts_copies_once(spark, scratch):
     assert len(row) == 1
     got = row[0]
     assert (got.median_lateness, got.p95_lateness, got.p99_lateness, got.p999_lateness) == (disc(0.5), disc(0.95), disc(0.99), disc(0.999))
+
+
+def test_validation_stream_restarts_without_loss_or_duplicates(spark, scratch):
+    from tidewatch.streaming.validation import validate_stream
+
+    folder, valid, quarantine, ckpt = f"{scratch}/in", f"{scratch}/valid", f"{scratch}/q", f"{scratch}/ckpt"
+    batches = trace_envelopes()
+    batches[1] = batches[1] + [dict(batches[1][0], msg_offset=50, payload=b"not json")]
+    batches[2] = batches[2] + batches[1]  # a re-landed segment
+    stream = lambda: spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
+    write_batches(folder, batches[:3], ENVELOPE_ARROW)
+    drain(validate_stream(stream(), valid, quarantine, ckpt))
+    write_batches(folder, batches[3:], ENVELOPE_ARROW, start=3)
+    drain(validate_stream(stream(), valid, quarantine, ckpt))
+    good = spark.read.parquet(valid)
+    bad = spark.read.parquet(quarantine)
+    assert good.count() == sum(len(b) for b in TRACE)
+    assert bad.count() == 1 and bad.collect()[0].payload == b"not json"
+    keys = good.select("msg_partition", "msg_offset").union(bad.select("msg_partition", "msg_offset"))
+    assert keys.distinct().count() == keys.count()
