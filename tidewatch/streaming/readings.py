@@ -19,8 +19,9 @@ def dedup_stream(spark: SparkSession, readings: DataFrame, out_path: str, checkp
     """Append the first arrival of each (sensor_id, timestamp); later copies are dropped however late.
 
     Rows lacking either identity field pass through once each. The output
-    is partitioned by the day text of the timestamp, so the check against
-    identities already written reads only the days a batch touches. Each
+    is partitioned by the day text of the timestamp; the check against
+    identities already written semi-joins on the batch's days, which dynamic
+    partition pruning turns into reading only those day folders. Each
     epoch replaces its own earlier attempt, so restarts neither lose nor
     repeat rows.
     """
@@ -31,10 +32,11 @@ def dedup_stream(spark: SparkSession, readings: DataFrame, out_path: str, checkp
         passthrough = batch.where(F.col("sensor_id").isNull() | F.col("timestamp").isNull())
         first = first_per_key(keyed, [*IDENTITY, _DAY], STREAM_ORDER)
         if table_exists(spark, out_path):
-            days = [r[_DAY] for r in first.select(_DAY).distinct().collect()]
+            days = first.select(_DAY).distinct()
             seen = (
                 spark.read.parquet(out_path)
-                .where(F.col(_DAY).isin(days) & (F.col(EPOCH) < epoch) & F.col("sensor_id").isNotNull())
+                .where((F.col(EPOCH) < epoch) & F.col("sensor_id").isNotNull())
+                .join(days, _DAY, "left_semi")
                 .select(*IDENTITY, _DAY)
             )
             first = first.join(seen, [*IDENTITY, _DAY], "left_anti")
