@@ -35,6 +35,8 @@ LETTERS = 128
 MAX_LANGUAGES = 1000
 #: Characters counted at once; longer texts are counted in parts.
 PART = 1 << 20
+#: Windows whose vectors are held together.
+WINDOWS_AT_ONCE = 4096
 
 
 @lru_cache(maxsize=1)
@@ -84,7 +86,9 @@ def profiles(texts: list[str | None], groups: np.ndarray | None = None) -> np.nd
         rows, row = np.unique(groups[i : i + 64], return_inverse=True)
         weight = np.repeat(1 / np.maximum(sizes, 1), sizes)
         counts = np.bincount(np.repeat(row, sizes) * len(codes) + place, weight, len(rows) * len(codes))
-        out[rows] += counts.reshape(len(rows), -1).astype(np.float32) @ _vectors(codes)
+        counts = counts.reshape(len(rows), -1).astype(np.float32)
+        for j in range(0, len(codes), WINDOWS_AT_ONCE):
+            out[rows] += counts[:, j : j + WINDOWS_AT_ONCE] @ _vectors(codes[j : j + WINDOWS_AT_ONCE])
     return out
 
 
@@ -135,7 +139,8 @@ def identify(text: Column, model: dict[str, np.ndarray]) -> Column:
                 "score": np.where(known, cosines.max(1).clip(0, 1), 0.0).astype(float),
             })
 
-    return run(text)
+    # Marked so, a filter on the result is not moved below it, which would run it twice.
+    return run.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -32,7 +32,9 @@ from tidewatch.llm.common import stored
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+#: Documents whose ids are held together.
+ROWS_AT_ONCE = 1000
 #: How the vocabulary splits lower-case text: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: A full stop or comma that ends a word is always a piece of its own.
@@ -96,7 +98,7 @@ def tokenize(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             ids = word_ids(path).encode(batch["text"].to_pylist())
             sizes = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
             starts = before + np.cumsum(sizes) - sizes
