@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import event_time
-from tidewatch.session import bounded_broadcast
 
 # Plausible temperature range in °C; both bounds are valid readings.
 MIN_TEMPERATURE = -50.0
@@ -24,8 +23,8 @@ def timed(readings: DataFrame) -> DataFrame:
 
 
 def region_map(zones: DataFrame, *cols: str) -> DataFrame:
-    """The region map as a size-checked broadcast side: region plus ``cols``."""
-    return bounded_broadcast(zones.select("region", *cols))
+    """The region map to join with: region plus ``cols``. Spark broadcasts it while it is small."""
+    return zones.select("region", *cols)
 
 
 def routed(readings: DataFrame, zones: DataFrame, *cols: str) -> DataFrame:

@@ -14,7 +14,6 @@ from tidewatch.functions.text import hmac_sha256_hex, region_key
 from tidewatch.functions.time import epoch_seconds, hour_label
 from tidewatch.operators.readings import clean, finite, is_clean, out_of_range, timed, with_event_time
 from tidewatch.schemas import READING_FIELDS
-from tidewatch.session import bounded_broadcast
 
 # A reading is a spike when it lies this many trailing standard deviations
 # from the mean of the same sensor's previous TRAILING_READINGS readings.
@@ -144,11 +143,11 @@ def region_conflicts(readings: DataFrame) -> DataFrame:
 def name_variants(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Region texts that miss the map only by case, blanks or Unicode form, with their map name."""
     texts = readings.where(F.col("region").isNotNull()).groupBy("region").agg(F.count(F.lit(1)).alias("n_readings"))
-    unmatched = texts.join(bounded_broadcast(zones.select("region")), "region", "left_anti")
+    unmatched = texts.join(zones.select("region"), "region", "left_anti")
     keyed = unmatched.withColumn("norm", region_key("region"))
     canon = zones.select(F.col("region").alias("canonical_region")).withColumn("norm", region_key("canonical_region"))
     unique = canon.groupBy("norm").agg(F.count(F.lit(1)).alias("_n"), F.first("canonical_region").alias("canonical_region")).where(F.col("_n") == 1)
-    return keyed.join(bounded_broadcast(unique), "norm", "inner").select(
+    return keyed.join(unique, "norm", "inner").select(
         F.col("region").alias("region_text"), "canonical_region", "n_readings"
     )
 

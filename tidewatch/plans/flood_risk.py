@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,17 +166,26 @@ def train_flood_risk_model(spark: SparkSession, root: str, path: str | None = No
     return md.coefficients(spark, model, n)
 
 
+def _is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at ``path``; a damaged one counts, so it is reported and not replaced."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
     """Load the saved model once and score every window of the batch recompute.
 
     The model is trained first only when none has been saved for these tables.
     """
     path = model_path(spark, root)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:  # nothing saved yet
+    if not _is_saved(spark, path):
         train_flood_risk_model(spark, root, path)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     t = Tables(spark, root)
     means = window_means(with_window(_complete_readings(t)), ["region", "window_start"])
     keyed = means.withColumn("timestamp", time_label("window_start")).withColumn("hour", hour_of_text("timestamp"))

@@ -18,7 +18,7 @@ from tidewatch.schemas import METRICS_V1, V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STOR
 from tidewatch.session import work_path
 from tidewatch.sources.keyed import read_keyed, upsert, write_keyed, writers
 from tidewatch.sources.tables import stream_table
-from tidewatch.streaming.common import drain
+from tidewatch.streaming.common import drain, read_epochs
 from tidewatch.streaming.metrics import alert_stream, upsert_stream
 
 # The migrated history is sparse (a few windows per region and day), so it is
@@ -159,7 +159,8 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
     discovery infers from the folder names.
     """
     cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in METRICS_V1.fields)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{path}`")
+    change = "ALTER" if spark.catalog.tableExists(name) else "CREATE"  # altered in place, the view is never missing
+    spark.sql(f"{change} VIEW {name} AS SELECT {cols} FROM parquet.`{path}`")
 
 
 def localize_metric_times(spark: SparkSession, root: str) -> DataFrame:
@@ -212,8 +213,8 @@ def daily_risk_history(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_flood_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the change log and append one alert per window at its first crossing."""
-    Tables(spark, root)
+    columns = Tables(spark, root).metric_updates.select(*V1_KEY, "batch_id", "emitted_at", "flood_risk")
     path = work_path(spark, "flood_alerts")
     updates = stream_table(spark, root, "metric_updates", max_files_per_trigger=1)
     drain(alert_stream(spark, updates, path, work_path(spark, "checkpoints", "alert_stream")))
-    return spark.read.parquet(path).select(*V1_KEY, "batch_id", "emitted_at", "flood_risk")
+    return read_epochs(columns, path).select(*columns.columns)

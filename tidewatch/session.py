@@ -1,12 +1,11 @@
-"""Session-level helpers: time zone, shared work folders, size-checked broadcast."""
+"""Session-level helpers: time zone, shared work folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -45,17 +44,3 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
     return path
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is and the planner picks a
-    shuffle join. Meant for stored dimension tables (the region map), where
-    the count reads little. Small tables derived inside a job (calendars,
-    bucket offsets) are not counted, since a count would re-run the job's
-    upstream; their joins are left to adaptive execution, which broadcasts a
-    side once its measured shuffle size is under the threshold.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -20,10 +20,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a file stream.
 
-    The file source needs a folder, so the folder is scanned with a glob on
-    the table's file name. ``max_files_per_trigger`` bounds each micro-batch.
+    The table may be one file or a folder of part files: the file source takes
+    a single file only as the match of a pattern, so the path ends in one.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")

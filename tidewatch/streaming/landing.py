@@ -2,14 +2,15 @@
 
 Envelopes are copied byte for byte, broken payloads included, so every later
 job can be re-run from the landed table. A message is identified by
-(msg_partition, msg_offset); copies of one message land once. Copies carry
-the same broker time, so deduplication keeps state only for messages
-within ``dedup_delay`` of the newest broker time.
+(msg_partition, msg_offset); copies of one message land once. State is bounded
+by the time a message was received here, not by its broker time: a lagging
+topic partition or a backfill is never late and lands completely.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.streaming.common import run
@@ -17,12 +18,13 @@ from tidewatch.streaming.common import run
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
 
-def distinct_envelopes(envelopes: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Drop repeated (msg_partition, msg_offset) rows with state bounded by a broker-time watermark."""
-    return envelopes.withWatermark("msg_time", dedup_delay).dropDuplicates([*MESSAGE_KEY, "msg_time"])
+def distinct_envelopes(envelopes: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+    """Drop rows repeating a (msg_partition, msg_offset) received within the last ``dedup_delay``."""
+    received = envelopes.withColumn("_received", F.current_timestamp()).withWatermark("_received", dedup_delay)
+    return received.dropDuplicatesWithinWatermark(MESSAGE_KEY).drop("_received")
 
 
-def land(envelopes: DataFrame, landed_path: str, checkpoint: str, dedup_delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+def land(envelopes: DataFrame, landed_path: str, checkpoint: str, dedup_delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
     """Append each new message once to the landed Parquet table (file sink, exactly once).
 
     The intake cap is set on the source (``maxOffsetsPerTrigger`` for Kafka,

@@ -31,7 +31,7 @@ def message_lateness(envelopes: DataFrame) -> DataFrame:
 
 
 def lateness_profile_stream(
-    envelopes: DataFrame, summary_path: str, checkpoint: str, accuracy: int = 50_000, dedup_delay: str = "1 hour", available_now: bool = True
+    envelopes: DataFrame, summary_path: str, checkpoint: str, accuracy: int = 50_000, dedup_delay: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
     """Keep one running row of p50 / p95 / p99 / p99.9 since the query started (complete mode).
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.sources.keyed import table_exists
-from tidewatch.streaming.common import EPOCH, run, write_epoch
+from tidewatch.streaming.common import EPOCH, read_epochs, run, write_epoch
 from tidewatch.streaming.metrics import first_per_key
 
 IDENTITY = ["sensor_id", "timestamp"]
 STREAM_ORDER = ["batch_id", "arrival_time"]
 _DAY = "_day"
+_NO_DAY = "none"  # a folder cannot be named by an empty text
 
 
 def dedup_stream(spark: SparkSession, readings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -27,14 +28,14 @@ def dedup_stream(spark: SparkSession, readings: DataFrame, out_path: str, checkp
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.withColumn(_DAY, F.coalesce(F.substring("timestamp", 1, 10), F.lit("")))
+        batch = batch.withColumn(_DAY, F.coalesce(F.nullif(F.substring("timestamp", 1, 10), F.lit("")), F.lit(_NO_DAY)))
         keyed = batch.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
         passthrough = batch.where(F.col("sensor_id").isNull() | F.col("timestamp").isNull())
         first = first_per_key(keyed, [*IDENTITY, _DAY], STREAM_ORDER)
         if table_exists(spark, out_path):
             days = first.select(_DAY).distinct()
             seen = (
-                spark.read.parquet(out_path)
+                read_epochs(first, out_path)
                 .where((F.col(EPOCH) < epoch) & F.col("sensor_id").isNotNull())
                 .join(days, _DAY, "left_semi")
                 .select(*IDENTITY, _DAY)

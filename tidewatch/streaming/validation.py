@@ -11,7 +11,7 @@ from tidewatch.streaming.landing import distinct_envelopes
 
 
 def validate_stream(
-    envelopes: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, dedup_delay: str = "1 hour", available_now: bool = True
+    envelopes: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, dedup_delay: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
     """Split each micro-batch into typed valid readings and rejected messages with raw payload and reasons.
 
