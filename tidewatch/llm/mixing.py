@@ -106,13 +106,13 @@ def mixing_plan(documents: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def with_copies(documents: DataFrame, plan: DataFrame, size: Column, seed: int = 0) -> DataFrame:
-    """``documents`` with the source's row of ``plan`` as struct ``mix`` and ``copies``, how often each is taken."""
-    of = plan.select(F.struct("*").alias("mix"))
-    chosen = _order(size, F.col("mix.expected"), seed) <= F.col("mix.cut")
-    certain = F.floor("mix.expected")
-    extra = chosen & (F.col("mix.expected") > certain)
-    return documents.join(of, documents["source"].eqNullSafe(F.col("mix.source")), "left").withColumn(
-        "copies", (certain + extra.cast("int")).cast("int")
+    """``documents`` with the source's row of ``plan`` as struct ``_mix`` and ``_copies``, how often each is taken."""
+    of = plan.select(F.struct("*").alias("_mix"))
+    chosen = _order(size, F.col("_mix.expected"), seed) <= F.col("_mix.cut")
+    certain = F.floor("_mix.expected")
+    extra = chosen & (F.col("_mix.expected") > certain)
+    return documents.join(of, documents["source"].eqNullSafe(F.col("_mix.source")), "left").withColumn(
+        "_copies", (certain + extra.cast("int")).cast("int")
     )
 
 
@@ -124,9 +124,9 @@ def mix_report(spark: SparkSession, root: str) -> DataFrame:
     return with_copies(sizes, plan, F.col("size")).select(
         "doc_id",
         "size",
-        F.col("mix.source_size").alias("source_size"),
-        F.col("mix.target").alias("target"),
-        (F.col("size") * F.col("copies")).alias("taken"),
+        F.col("_mix.source_size").alias("source_size"),
+        F.col("_mix.target").alias("target"),
+        (F.col("size") * F.col("_copies")).alias("taken"),
     )
 
 
@@ -134,4 +134,4 @@ def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, columns unchanged."""
     size = word_count(F.col("text"))
     rows = with_copies(documents, mixing_plan(documents, seed), size, seed)
-    return rows.withColumn("copy", F.explode(F.expr("array_repeat(0, copies)"))).select(*[documents[c] for c in documents.columns])
+    return rows.withColumn("_copy", F.explode(F.expr("array_repeat(0, _copies)"))).select(*[documents[c] for c in documents.columns])

@@ -220,8 +220,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` plus a struct ``kept``: the words left, joined by one space, n_words before and n_removed."""
-    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("row", "start", "end")).alias("spans"))
+    """``documents`` plus a struct ``_kept``: the words left, joined by one space, n_words before and n_removed."""
+    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("row", "start", "end")).alias("_spans"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, row: pd.Series, rows: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -238,11 +238,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         return pd.DataFrame(found, columns=["text", "n_words", "n_removed"])
 
     joined = documents.join(spans.withColumnRenamed("doc_id", "_of"), F.col("doc_id") == F.col("_of"), "left")
-    spans_of = [F.col(f"spans.{c}") for c in ("row", "start", "end")]
-    return joined.withColumn("kept", cut("text", F.xxhash64("text"), *spans_of)).drop("_of", "spans")
+    spans_of = [F.col(f"_spans.{c}") for c in ("row", "start", "end")]
+    return joined.withColumn("_kept", cut("text", F.xxhash64("text"), *spans_of)).drop("_of", "_spans")
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, how many were removed as repeats, and a digest of those kept."""
     rows = without_repeats(read_documents(spark, root).select("doc_id", "text"))
-    return rows.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+    return rows.select("doc_id", "_kept.n_words", "_kept.n_removed", F.sha2("_kept.text", 256).alias("kept_sha256"))
