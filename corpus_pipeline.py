@@ -15,8 +15,13 @@ from tidewatch.llm.common import documents, stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
-    """Documents in some language; those without a letter go. Missing labels are filled in."""
+    """Documents in some language; those without a letter go. Missing labels are filled in.
+
+    Without any label nothing can be learned, and all documents stay.
+    """
     model = language.learn(docs)
+    if not model:
+        return docs
     found = docs.withColumn("_found", language.identify(F.col("text"), model)["lang_pred"])
     known = found.where(F.col("_found") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
@@ -29,8 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, table_root: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
     """Documents without the passages of earlier ones; those with nothing left go, unchanged ones keep their layout."""
-    cut = substring.without_repeats(docs).where("kept.n_words > kept.n_removed")
-    text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
+    cut = substring.without_repeats(docs).where("_kept.n_words > _kept.n_removed")
+    text = F.when(F.col("_kept.n_removed") > 0, F.col("_kept.text")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
