@@ -102,6 +102,9 @@ def upsert(
     try:
         columns = new_rows.columns
         stored = read_keyed(spark, path, new_rows.schema).select(*columns)
+        ends = new_rows.agg(*[f(c) for c in partition_cols for f in (F.min, F.max)]).first()
+        for c, low, high in zip(partition_cols, ends[::2], ends[1::2]):  # as literals, so other folders are not read
+            stored = stored.where(F.col(c).between(low, high))
         touched = new_rows.select(*partition_cols).distinct()
         stored_touched = stored.join(touched, partition_cols, "left_semi")
         if version:
