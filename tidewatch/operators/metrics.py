@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,3 +147,81 @@ def verify_migration(v0: DataFrame, v1: DataFrame) -> DataFrame:
         F.count_if(in0 & ~in1).alias("missing_rows"),
         F.count_if(in0 & in1 & ~same).alias("changed_rows"),
     )
+
+
+def latest_scored(updates: DataFrame) -> DataFrame:
+    """Current windows with a usable flood risk; on a tie of versions the greater risk is current."""
+    current = latest_per_key(updates, V1_KEY, [*VERSION, "flood_risk"])
+    return current.where(F.col("flood_risk").isNotNull() & ~F.isnan("flood_risk"))
+
+
+def current_risk(updates: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per mapped region: its latest scored window, the change from one hour earlier, and the minutes it lags behind.
+
+    The lag is counted from the window's end to the newest emission of any region.
+    """
+    hour = 3600
+    hour_ago = Window.partitionBy("region").orderBy(F.unix_seconds(window_time())).rangeBetween(-hour, -hour)
+    scored = latest_scored(updates).select("region", "timestamp", "flood_risk", F.max("flood_risk").over(hour_ago).alias("_before"))
+    latest = scored.groupBy("region").agg(F.max(F.struct("timestamp", "flood_risk", "_before")).alias("_l"))
+    newest = updates.agg(F.max("emitted_at")).scalar()
+    end = window_time("_l.timestamp") + F.expr(f"INTERVAL {WINDOW_MINUTES} MINUTES")
+    return zones.join(latest, "region", "left").select(
+        "region",
+        "zone",
+        "latitude",
+        "longitude",
+        "_l.timestamp",
+        "_l.flood_risk",
+        (F.col("_l.flood_risk").cast("double") - F.col("_l._before").cast("double")).alias("risk_change"),
+        F.floor(seconds_between(newest, end) / 60).alias("minutes_behind"),
+    )
+
+
+def threshold_skill(scored: DataFrame, labels: DataFrame, percents: Sequence[int] = tuple(range(10, 100, 10))) -> DataFrame:
+    """How well each alert threshold separates flooded from dry region-hours.
+
+    A region-hour's score is the greatest risk of its windows. All thresholds
+    are counted in one aggregate. The success index (hits among hits, misses and
+    false alarms) decides which one is recommended, the lowest on a tie.
+    """
+    hourly = scored.groupBy("region", "hour").agg(F.max("flood_risk").cast("double").alias("score"))
+    rows = labels.distinct().join(hourly, ["region", "hour"])
+    flooded = F.col("flooded") == 1
+    counts = []
+    for p in percents:
+        alerted = F.col("score") >= p / 100
+        parts = {"hits": alerted & flooded, "false_alarms": alerted & ~flooded, "misses": ~alerted & flooded}
+        counts.append(F.struct(F.lit(p).alias("threshold_percent"), *[F.count_if(c).alias(n) for n, c in parts.items()]))
+    table = rows.agg(F.array(*counts).alias("_t")).select(F.inline("_t"))
+    rated = table.withColumns({
+        "detection_rate": F.try_divide("hits", F.col("hits") + F.col("misses")),
+        "false_alarm_ratio": F.try_divide("false_alarms", F.col("hits") + F.col("false_alarms")),
+        "success_index": F.try_divide("hits", F.col("hits") + F.col("misses") + F.col("false_alarms")),
+    })
+    best = F.max(F.struct("success_index", -F.col("threshold_percent"))).over(Window.partitionBy())
+    is_best = F.struct("success_index", -F.col("threshold_percent")) == best
+    return rated.withColumn("recommended", F.col("success_index").isNotNull() & is_best)
+
+
+def warning_lead_times(labels: DataFrame, updates: DataFrame, lead_hours: int = 6, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Observed floods (runs of flooded hours) with their first alert from ``lead_hours`` before the start to the end.
+
+    Floods and that span begin and end on whole hours, so alerts are reduced to
+    the first of each region and hour and joined on these.
+    """
+    hour = F.try_to_timestamp(F.concat("hour", F.lit(":00:00")), F.lit(TIME_FORMAT))
+    wet = labels.where("flooded = 1").select("region", hour.alias("_h")).distinct()
+    rank = F.row_number().over(Window.partitionBy("region").orderBy("_h"))
+    runs = wet.withColumn("_run", F.unix_seconds("_h") - rank * 3600).groupBy("region", "_run")
+    one = F.expr("INTERVAL 1 HOUR")
+    floods = runs.agg(F.min("_h").alias("flood_start"), (F.max("_h") + one).alias("flood_end")).drop("_run")
+    raised = alerts(updates, threshold).where(~F.isnan("flood_risk"))
+    first = raised.groupBy("region", F.date_trunc("hour", "emitted_at").alias("_h")).agg(F.min("emitted_at").alias("_alert"))
+    watched = F.sequence(F.col("flood_start") - F.expr(f"INTERVAL {lead_hours} HOURS"), F.col("flood_end") - one, one)
+    found = floods.withColumn("_h", F.explode(watched)).join(first, ["region", "_h"], "left")
+    return (
+        found.groupBy("region", "flood_start", "flood_end")
+        .agg(F.min("_alert").alias("first_alert"))
+        .withColumn("lead_seconds", seconds_between("flood_start", "first_alert"))
+    )

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tidewatch.functions.risk import flood_risk
 from tidewatch.functions.time import hour_of_text, time_label
@@ -21,10 +22,12 @@ from tidewatch.operators.watermark import accepted_means, batch_calendar, batch_
 from tidewatch.operators.windows import window_means, with_window
 from tidewatch.plans.common import Tables
 from tidewatch.plans.metrics import read_v1, stored
-from tidewatch.schemas import V1_COLUMNS, V1_KEY, V1_LAYOUT
+from tidewatch.schemas import V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STORED
 from tidewatch.session import work_path
-from tidewatch.sources.keyed import upsert
+from tidewatch.sources.keyed import read_keyed, upsert, write_keyed
 
+# A v1 table that tells windows written live from those added by a repair.
+BACKFILLED = StructType([*V1_STORED.fields, StructField("backfilled", BooleanType())])
 STREAM_REGION = "Meruna"
 STREAM_REGIONS = ("Meruna", "Tavelo", "Kirasan")
 
@@ -71,7 +74,7 @@ def rainfall_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     return rn.rainfall_coverage(rn.attach_rainfall(windows, t.rainfall_hourly))
 
 
-def rescore_metrics_with_rainfall(spark: SparkSession, root: str) -> DataFrame:
+def rescore_metrics_with_rainfall(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Rescore the latest window metrics with the latest rainfall and upsert them into the v1 table."""
     t = Tables(spark, root)
     current = compact_updates(t.metric_updates)
@@ -79,7 +82,7 @@ def rescore_metrics_with_rainfall(spark: SparkSession, root: str) -> DataFrame:
     rescored = with_rain.withColumn("flood_risk", flood_risk().cast("float")).withColumn(
         "changed", ~F.col("flood_risk").eqNullSafe(F.col("stored_risk"))
     )
-    path = work_path(spark, "metrics_v1")
+    path = table_path or work_path(spark, "metrics_v1")
     upsert(spark, stored(rescored), path, V1_KEY, V1_LAYOUT)
     return rescored.select(*V1_KEY, "avg_temperature", "avg_humidity", "avg_pressure", "rainfall", "flood_risk", "changed")
 
@@ -110,6 +113,22 @@ def flood_risk_batch_recompute(spark: SparkSession, root: str, table_path: str |
     return read_v1(spark, path)
 
 
+def add_missing_windows(spark: SparkSession, recomputed: DataFrame, table_path: str) -> None:
+    """Add recomputed v1 rows whose key the table lacks, marked ``backfilled``; stored rows keep their values."""
+    table = read_keyed(spark, table_path, BACKFILLED)
+    missing = recomputed.join(table.select(*V1_KEY), V1_KEY, "left_anti")
+    upsert(spark, stored(missing).withColumn("backfilled", F.lit(True)), table_path, V1_KEY, V1_LAYOUT)
+
+
+def backfill_missing_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the metrics table after an outage: windows the stream never wrote come from the landed readings."""
+    path = work_path(spark, "metrics_v1")
+    written = stored(compact_updates(Tables(spark, root).metric_updates)).withColumn("backfilled", F.lit(False))
+    write_keyed(written, path, V1_LAYOUT)
+    add_missing_windows(spark, scored_windows(spark, root), path)
+    return read_keyed(spark, path, BACKFILLED).select(*V1_COLUMNS, "backfilled")
+
+
 def replay_stream_metrics(t: Tables, validated: DataFrame, regions: Sequence[str], shared: bool) -> DataFrame:
     """The final metrics table the flood-risk stream reaches, rebuilt from the landed topic.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +16,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.schemas import METRICS_V1, V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STORED
 from tidewatch.session import work_path
-from tidewatch.sources.keyed import read_keyed, upsert, write_keyed, writers
+from tidewatch.sources.keyed import read_keyed, table_exists, upsert, write_keyed, writers
 from tidewatch.sources.tables import stream_table
 from tidewatch.streaming.common import drain, read_epochs
 from tidewatch.streaming.metrics import alert_stream, upsert_stream
 
 # The migrated history is sparse (a few windows per region and day), so it is
 # laid out by region and month; a folder per (region, hour) would hold one or
-# two rows. Compaction rewrites a v1 table into one file per region and day.
+# two rows. Compaction brings tables with daily folders to the same layout.
 MIGRATED_PARTITIONS = ("region", "month")
-COMPACT_PARTITIONS = ("region", "day")
+DAILY_PARTITIONS = ("region", "day")
+# Folder columns of a period are prefixes of the hour text.
+PERIODS = {"month": 7, "day": 10}
+# The live metrics table keeps this many days; older rows go to the archive.
+RETENTION_DAYS = 90
 # Change-log batches before this one form the stored table the upsert example starts from.
 UPSERT_SPLIT_BATCH = 1440
-MIGRATED = StructType(METRICS_V1.fields + [StructField("month", StringType())])
 LOOKUP_REGION = "Meruna"
 LOOKUP_HOURS = ("2025-05-01 00", "2025-05-31 23")
 
@@ -92,15 +95,33 @@ def order_newest_first(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*v0.columns, "position").orderBy("region", "position")
 
 
-def migrate(spark: SparkSession, v0: DataFrame, v1_path: str, partition_cols: Sequence[str] = MIGRATED_PARTITIONS) -> None:
+def in_periods(rows: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """v1 rows with the folder columns of a layout: the region, and the month or day of the hour."""
+    return rows.select(*V1_COLUMNS, *[F.substring("hour", 1, PERIODS[c]).alias(c) for c in partition_cols if c in PERIODS])
+
+
+def migrate(
+    spark: SparkSession,
+    v0: DataFrame,
+    v1_path: str,
+    partition_cols: Sequence[str] = MIGRATED_PARTITIONS,
+    file_format: str = "parquet",
+    options: Mapping[str, str] = {},
+) -> None:
     """Copy v0 into v1 (adding the hour key) by upsert: v0 stays as it is, and a re-run changes nothing."""
-    rows = mt.to_v1(v0).withColumn("month", F.substring("hour", 1, 7))
-    upsert(spark, rows, v1_path, V1_KEY, partition_cols)
+    upsert(spark, in_periods(mt.to_v1(v0), partition_cols), v1_path, V1_KEY, partition_cols, None, file_format, options)
 
 
-def read_migrated(spark: SparkSession, path: str) -> DataFrame:
-    """The migrated v1 table with its month folder column."""
-    return read_keyed(spark, path, MIGRATED)
+def read_migrated(
+    spark: SparkSession,
+    path: str,
+    partition_cols: Sequence[str] = MIGRATED_PARTITIONS,
+    file_format: str = "parquet",
+    options: Mapping[str, str] = {},
+) -> DataFrame:
+    """The migrated v1 table with the folder column of its period."""
+    periods = [StructField(c, StringType()) for c in partition_cols if c in PERIODS]
+    return read_keyed(spark, path, StructType(METRICS_V1.fields + periods), file_format, options)
 
 
 def migrate_metrics_v1(spark: SparkSession, root: str) -> DataFrame:
@@ -134,24 +155,69 @@ def metrics_v1_hour_lookup(
 
 
 def compact_metrics_partitions(spark: SparkSession, root: str, table: str = "metrics_v1") -> DataFrame:
-    """Rewrite the v1 table into one file per region and day, then repoint the catalog name.
+    """Rewrite a v1 table with daily folders into one file per region and month, then repoint the catalog name.
 
     The new layout is written to a new location while readers keep using the
     old one; a single catalog operation then switches the name ``table``
     (a view over the files) to the new location. Rows and values are unchanged.
     """
     source = work_path(spark, "metrics_v1")
-    migrate(spark, Tables(spark, root).sensor_metrics, source)
-    rows = read_migrated(spark, source).select(*V1_COLUMNS).withColumn("day", F.substring("hour", 1, 10))
-    target = work_path(spark, "metrics_v1_compact")
-    laid_out = rows.repartition(writers(rows), *COMPACT_PARTITIONS).sortWithinPartitions(
-        *COMPACT_PARTITIONS, F.col("timestamp").desc()
-    )
-    laid_out.write.partitionBy(*COMPACT_PARTITIONS).parquet(target)
-    publish_table(spark, table, target)
+    migrate(spark, Tables(spark, root).sensor_metrics, source, DAILY_PARTITIONS)
+    publish_table(spark, table, rewrite_by_month(read_migrated(spark, source, DAILY_PARTITIONS)))
     return spark.table(table)
 
 
+def rewrite_by_month(rows: DataFrame) -> str:
+    """Write v1 rows to a new location, one file per region and month with the newest first; return its path."""
+    target = work_path(rows.sparkSession, "metrics_v1_by_month")
+    laid_out = in_periods(rows, MIGRATED_PARTITIONS).repartition(writers(rows), *MIGRATED_PARTITIONS)
+    ordered = laid_out.sortWithinPartitions(*MIGRATED_PARTITIONS, F.col("timestamp").desc())
+    ordered.write.partitionBy(*MIGRATED_PARTITIONS).parquet(target)
+    return target
+
+
+def archive_old_metrics(
+    spark: SparkSession,
+    table: str,
+    archive_path: str,
+    days: int = RETENTION_DAYS,
+    file_format: str = "orc",
+    options: Mapping[str, str] = {},
+) -> None:
+    """Move rows over ``days`` days older than the newest from the published v1 ``table`` to an archive.
+
+    Old rows are upserted into the archive and compared with it; only then is
+    ``table`` pointed at files without them. A run that stops before that leaves
+    the live table whole, and the next run completes the move. When nothing is
+    old, nothing is written.
+    """
+    live = spark.table(table)
+    age = F.date_diff(F.lit(live.agg(F.max(F.to_date(mt.window_time()))).scalar()), F.to_date(mt.window_time()))
+    old = live.where(age > days)
+    if old.isEmpty():
+        return
+    upsert(spark, in_periods(old, MIGRATED_PARTITIONS), archive_path, V1_KEY, MIGRATED_PARTITIONS, None, file_format, options)
+    archived = read_migrated(spark, archive_path, MIGRATED_PARTITIONS, file_format, options).select(*V1_COLUMNS)
+    if not old.exceptAll(archived).isEmpty():
+        raise RuntimeError(f"the archive at {archive_path} differs from the rows to move; {table} keeps them")
+    publish_table(spark, table, rewrite_by_month(live.where(F.coalesce(age <= days, F.lit(True)))))
+
+
+def archive_metrics_history(
+    spark: SparkSession, root: str, table: str = "metrics_live", file_format: str = "orc", options: Mapping[str, str] = {"compression": "zstd"}
+) -> DataFrame:
+    """Migrate the stored metrics, move those over 90 days old to an archive, and return both with their tier."""
+    source, archive = work_path(spark, "metrics_v1"), work_path(spark, "metrics_archive")
+    migrate(spark, Tables(spark, root).sensor_metrics, source)
+    publish_table(spark, table, source)
+    archive_old_metrics(spark, table, archive, RETENTION_DAYS, file_format, options)
+    live = spark.table(table).withColumn("tier", F.lit("live"))
+    if not table_exists(spark, archive, file_format):
+        return live
+    archived = read_migrated(spark, archive, MIGRATED_PARTITIONS, file_format, options).select(*V1_COLUMNS)
+    return live.unionByName(archived.withColumn("tier", F.lit("archive")))
+
+
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
     """Point the catalog name ``name`` at the v1 files under ``path`` in one catalog operation.
 
@@ -178,6 +244,24 @@ def localize_metric_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def current_risk_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every mapped region's current flood risk, its change within the hour and its age, for the live map."""
+    t = Tables(spark, root)
+    return mt.current_risk(t.metric_updates, t.region_zones)
+
+
+def alert_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hits, false alarms and misses of alert thresholds from 10% to 90%, and the one with the best balance."""
+    t = Tables(spark, root)
+    return mt.threshold_skill(mt.latest_scored(t.metric_updates), t.flood_labels)
+
+
+def flood_warning_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per observed flood: its first alert and how long before the flood began it was raised."""
+    t = Tables(spark, root)
+    return mt.warning_lead_times(t.flood_labels, t.metric_updates)
+
+
 def emission_latency_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per region: seconds from a window's end to its first written row (p50, p95, max), the alerting latency."""
     return mt.emission_latency(Tables(spark, root).metric_updates)

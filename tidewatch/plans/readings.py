@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import readings as rd
 from tidewatch.operators import reports, sensors, windows
+from tidewatch.operators.curation import write_curated
 from tidewatch.plans.common import Tables
 from tidewatch.session import work_path
 
@@ -58,6 +59,12 @@ def route_readings_to_zones(spark: SparkSession, root: str) -> DataFrame:
     return rd.routed(t.sensor_readings, t.region_zones, "zone").select(*t.sensor_readings.columns, "zone")
 
 
+def curate_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The table analyses read: every real reading once, mapped and cleaned; the rest is quarantined with reasons."""
+    t = Tables(spark, root)
+    return write_curated(spark, t.sensor_readings, t.region_zones, work_path(spark, "curated_readings"))
+
+
 def unrouted_region_report(spark: SparkSession, root: str) -> DataFrame:
     """Region texts the map does not route, with counts and arrival span.
 

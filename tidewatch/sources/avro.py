@@ -60,6 +60,21 @@ def export(readings: DataFrame, path: str, reject_path: str) -> None:
     tagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(reject_path)
 
 
+def verify(spark: SparkSession, readings: DataFrame, path: str) -> None:
+    """Raise unless the exported files hold exactly the passing ``readings``, repeats included.
+
+    Rows are counted and two different hashes of them summed, so each side is
+    one pass and nothing is shuffled but the sums.
+    """
+
+    def digest(rows: DataFrame):
+        sums = [F.sum(h(*READING_FIELDS).cast("decimal(20,0)")) for h in (F.xxhash64, F.hash)]
+        return rows.agg(F.count(F.lit(1)), *sums).first()
+
+    if digest(readings.where(meets_contract())) != digest(read_back(spark, path)):
+        raise RuntimeError(f"the files under {path} differ from the exported readings")
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """Read exported readings with the reading schema."""
     return spark.read.format(AVRO_FORMAT).option("avroSchema", READING_AVRO_SCHEMA).schema(READING).load(path)

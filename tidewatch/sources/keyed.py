@@ -1,14 +1,14 @@
-"""The keyed metrics table on Parquet: last write wins, upserts by partition rewrite.
+"""The keyed metrics table on files: last write wins, upserts by partition rewrite.
 
-A key-value store replaces a row when the same key is written again. On
-Parquet the same contract is kept by (1) collapsing writes to the latest per
+A key-value store replaces a row when the same key is written again. On files
+(Parquet, or another format of Spark with its options) the same contract is kept by (1) collapsing writes to the latest per
 key with one hash aggregate and (2) rewriting only the partitions that new
 keys touch, after merging them with the rows already there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +31,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return out.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
-def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, schema, file_format: str = "parquet", options: Mapping[str, str] = {}) -> DataFrame:
     """Read a keyed table with a declared schema, so partition values keep their types."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.format(file_format).options(**options).schema(schema).load(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+def table_exists(spark: SparkSession, path: str, file_format: str = "parquet") -> bool:
+    """Whether a table has been written at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(file_format).load(path).schema
         return True
     except Exception as err:  # missing path or empty folder
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
@@ -56,17 +56,21 @@ def writers(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_keyed(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def write_keyed(
+    df: DataFrame, path: str, partition_cols: Sequence[str], file_format: str = "parquet", options: Mapping[str, str] = {}
+) -> None:
     """Replace the partitions present in ``df`` (dynamic overwrite); others stay.
 
     Rows are hashed by the partition columns, so each folder gets one file.
     """
     (
         df.repartition(writers(df), *partition_cols)
-        .write.mode("overwrite")
+        .write.format(file_format)
+        .options(**options)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
-        .parquet(path)
+        .save(path)
     )
 
 
@@ -77,8 +81,10 @@ def upsert(
     keys: Sequence[str],
     partition_cols: Sequence[str],
     version: Sequence[str] | None = None,
+    file_format: str = "parquet",
+    options: Mapping[str, str] = {},
 ) -> None:
-    """Upsert ``new_rows`` into the partitioned Parquet table at ``path``.
+    """Upsert ``new_rows`` into the partitioned table at ``path``.
 
     Without ``version`` a new row replaces the stored row of its key. With
     ``version`` (columns stored in the table) the greater version wins, so
@@ -93,15 +99,15 @@ def upsert(
         new_rows = latest_per_key(new_rows, keys, version)
     else:
         new_rows = new_rows.dropDuplicates(keys)
-    if not table_exists(spark, path):
-        write_keyed(new_rows, path, partition_cols)
+    if not table_exists(spark, path, file_format):
+        write_keyed(new_rows, path, partition_cols, file_format, options)
         return
     # New rows are keyed metrics (aggregates), used three times below; keep
     # them so the upstream aggregation runs once.
     new_rows = new_rows.persist()
     try:
         columns = new_rows.columns
-        stored = read_keyed(spark, path, new_rows.schema).select(*columns)
+        stored = read_keyed(spark, path, new_rows.schema, file_format, options).select(*columns)
         ends = new_rows.agg(*[f(c) for c in partition_cols for f in (F.min, F.max)]).first()
         for c, low, high in zip(partition_cols, ends[::2], ends[1::2]):  # as literals, so other folders are not read
             stored = stored.where(F.col(c).between(low, high))
@@ -116,4 +122,4 @@ def upsert(
         merged.write.parquet(staged)
     finally:
         new_rows.unpersist()
-    write_keyed(spark.read.schema(merged.schema).parquet(staged), path, partition_cols)
+    write_keyed(spark.read.schema(merged.schema).parquet(staged), path, partition_cols, file_format, options)
