@@ -2,11 +2,14 @@
 
 import itertools
 import math
+import os
 
 import numpy as np
 
+from frames import duck
 from tidewatch.functions.risk import flood_risk
 from tidewatch.operators import model as md
+from tidewatch.plans.flood_risk import forecast_floods
 
 
 def made_up_rows(n=400, seed=7):
@@ -79,3 +82,29 @@ def test_one_class_and_empty_inputs_give_null_not_errors(spark):
     empty = spark.createDataFrame([], "lateness bigint")
     cov = watermark_coverage(empty).collect()
     assert len(cov) == 6 and all(r.coverage is None and r.recommended is False for r in cov)
+
+
+def test_forecast_equals_newton_fit_on_features_known_in_time(spark, data_root):
+    """Features stated in SQL and a Newton solve give the same probabilities."""
+    root = os.path.join(data_root, "odd")
+    features = duck(root).execute("""
+        WITH r AS (SELECT *, date_trunc('hour', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS h FROM sensor_readings
+                   WHERE regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')),
+        m AS (SELECT region, h, avg(temperature::DOUBLE) AS t, avg(humidity::DOUBLE) AS u, avg(pressure::DOUBLE) AS p
+              FROM r SEMI JOIN region_zones USING (region)
+              WHERE arrival_time::TIMESTAMP < h + INTERVAL 1 HOUR AND temperature BETWEEN -50 AND 70
+                AND NOT isnan(humidity) AND NOT isnan(pressure) GROUP BY ALL),
+        w AS (SELECT DISTINCT ON (region, hour) region, strptime(hour, '%Y-%m-%d %H') + INTERVAL 1 HOUR AS h, rainfall_mm AS rain
+              FROM rainfall_hourly WHERE reported_at::TIMESTAMP < strptime(hour, '%Y-%m-%d %H') + INTERVAL 2 HOUR
+              ORDER BY region, hour, reported_at DESC, rainfall_mm DESC NULLS LAST)
+        SELECT region, strftime(h + INTERVAL 3 HOUR, '%Y-%m-%d %H') AS hour, t, u, p, rain, flooded
+        FROM m JOIN w USING (region, h) LEFT JOIN (SELECT DISTINCT * FROM flood_labels) l
+          ON l.region = m.region AND l.hour = strftime(h + INTERVAL 3 HOUR, '%Y-%m-%d %H')
+        WHERE rain IS NOT NULL AND u IS NOT NULL AND p IS NOT NULL""").fetchall()
+    beta = newton_logistic([r[2:] for r in features if r[1] < "2025-06-03 00" and r[6] is not None])
+    asked = [r for r in features if "2025-06-03 00" <= r[1] <= "2025-06-03 23"]
+    want = {r[:2]: (1 / (1 + math.exp(-(beta[0] + np.dot(beta[1:], r[2:6])))), r[6]) for r in asked}
+    got = {(r.region, r.hour): (r.probability, r.flooded) for r in forecast_floods(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for key, (probability, flooded) in got.items():
+        assert math.isclose(probability, want[key][0], rel_tol=1e-5) and flooded == want[key][1], key

@@ -9,6 +9,7 @@ import time
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def table_means(spark, path):
 
 def run_stream(spark, folder, table, checkpoint):
     envelopes = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
-    drain(flood_risk_stream(spark, envelopes, rain_table(spark), ["Meruna"], table, checkpoint))
+    drain(flood_risk_stream(spark, envelopes, lambda: rain_table(spark), ["Meruna"], table, checkpoint))
 
 
 def test_stream_reproduces_late_data_trace(spark, scratch):
@@ -229,7 +230,7 @@ def test_shared_watermark_stream_equals_replay(spark, scratch):
     folder, table, ckpt = f"{scratch}/in", f"{scratch}/v1", f"{scratch}/ckpt"
     write_batches(folder, batches, ENVELOPE_ARROW)
     envelopes = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
-    drain(flood_risk_stream(spark, envelopes, rain_table(spark), ["Meruna", "Tavelo"], table, ckpt))
+    drain(flood_risk_stream(spark, envelopes, lambda: rain_table(spark), ["Meruna", "Tavelo"], table, ckpt))
     streamed = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in read_keyed(spark, table, V1_STORED).collect()}
 
     class T:
@@ -291,3 +292,45 @@ def test_validation_stream_restarts_without_loss_or_duplicates(spark, scratch):
     assert bad.count() == 1 and bad.collect()[0].payload == b"not json"
     keys = good.select("msg_partition", "msg_offset").union(bad.select("msg_partition", "msg_offset"))
     assert keys.distinct().count() == keys.count()
+
+
+def test_flood_risk_job_resumes_to_the_same_table(spark, scratch, data_root):
+    """The stored messages arrive in two parts, those of the second day after a stop."""
+    import shutil
+
+    from tidewatch.plans import flood_risk
+
+    source = os.path.join(data_root, "odd")
+    messages = pq.read_table(f"{source}/reading_messages.parquet")
+    first_day = pc.less(messages["msg_time"].cast(pa.timestamp("us", tz="UTC")), pd.Timestamp("2025-06-03", tz="UTC"))
+    parts = [messages.filter(first_day), messages.filter(pc.invert(first_day))]
+    os.makedirs(f"{scratch}/in/reading_messages.parquet")
+    shutil.copy(f"{source}/rainfall_hourly.parquet", f"{scratch}/in/")
+    for i, part in enumerate(parts):
+        pq.write_table(part, f"{scratch}/in/reading_messages.parquet/part-{i}.parquet")
+        resumed = flood_risk.flood_risk_stream(spark, f"{scratch}/in", folder=f"{scratch}/work")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(resumed) == rows(flood_risk.flood_risk_stream(spark, source))
+
+
+def test_rainfall_corrections_between_batches_are_used(spark, scratch):
+    import datetime as dt
+
+    folder, rain = f"{scratch}/in", f"{scratch}/rain"
+    table, ckpt = f"{scratch}/v1", f"{scratch}/ckpt"
+    at = lambda hour: dt.datetime(2025, 4, 1, hour, tzinfo=dt.timezone.utc)
+    read_rain = lambda: spark.read.schema(RAINFALL).parquet(rain)
+    spark.createDataFrame([("Meruna", "2025-04-01 08", 4.0, at(9))], RAINFALL).write.parquet(rain)
+    write_batches(folder, trace_envelopes()[:1], ENVELOPE_ARROW)
+    envelopes = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
+    query = flood_risk_stream(spark, envelopes, read_rain, ["Meruna"], table, ckpt, available_now=False)
+    try:
+        query.processAllAvailable()
+        before = {r.timestamp: r.flood_risk for r in read_keyed(spark, table, V1_STORED).collect()}
+        spark.createDataFrame([("Meruna", "2025-04-01 08", 90.0, at(10))], RAINFALL).write.mode("append").parquet(rain)
+        write_batches(folder, trace_envelopes()[1:2], ENVELOPE_ARROW, start=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    after = {r.timestamp: r.flood_risk for r in read_keyed(spark, table, V1_STORED).collect()}
+    assert max(after.values()) > max(before.values()) + 0.5

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.risk import FEATURES, flood_risk
-from tidewatch.functions.time import hour_label
-from tidewatch.operators.rainfall import attach_rainfall
-from tidewatch.operators.readings import finite
+from tidewatch.functions.time import TIME_FORMAT, hour_label
+from tidewatch.operators.rainfall import attach_rainfall, latest_reports
+from tidewatch.operators.readings import finite, is_clean
 
 TERMS = ["intercept", "temperature", "humidity", "pressure", "rainfall"]
 # Score buckets for the distributed rank statistic (scores lie in [0, 1]).
@@ -31,6 +31,24 @@ def hourly_features(counted_rows: DataFrame, rain: DataFrame) -> DataFrame:
     return attach_rainfall(hourly, rain).drop("has_report")
 
 
+def forecast_features(counted_rows: DataFrame, rain: DataFrame, hours_ahead: int = 3) -> DataFrame:
+    """Features of each region and target ``hour``, from what had arrived ``hours_ahead`` hours before.
+
+    An hour's readings count if they arrived before it ended, and so do the
+    rainfall reports of the hour before. Rows lacking a feature are left out.
+    """
+    hour, one = F.date_trunc("hour", "event_time"), F.expr("INTERVAL 1 HOUR")
+    usable = is_clean("temperature") & finite("humidity").isNotNull() & finite("pressure").isNotNull()
+    known = counted_rows.where(usable & (F.col("arrival_time") < hour + one))
+    means = known.groupBy("region", hour.alias("_h")).agg(*[F.avg(m).alias(f"avg_{m}") for m in ("temperature", "humidity", "pressure")])
+
+    rained = F.try_to_timestamp(F.concat("hour", F.lit(":00:00")), F.lit(TIME_FORMAT))
+    reported = latest_reports(rain.where(F.col("reported_at") < rained + 2 * one))
+    before = reported.where("rainfall_mm IS NOT NULL").select("region", (rained + one).alias("_h"), F.col("rainfall_mm").alias("rainfall"))
+    target = hour_label(F.col("_h") + F.expr(f"INTERVAL {hours_ahead} HOURS"))
+    return means.join(before, ["region", "_h"]).select("region", target.alias("hour"), *FEATURES)
+
+
 def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Training rows: surveyed region-hours with features and a known rainfall."""
     return features.where(F.col("rainfall").isNotNull()).join(
@@ -54,7 +72,7 @@ def risk_pipeline(max_iter: int = 15, tol: float = 1e-8) -> Pipeline:
 
 
 def train(training_rows: DataFrame, model_path: str) -> PipelineModel:
-    """Fit on all training rows (L-BFGS, distributed) and save where the scoring job loads it."""
+    """Fit on all training rows (distributed) and save where the scoring job loads it."""
     model = risk_pipeline().fit(training_rows)
     model.write().overwrite().save(model_path)
     return model

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import hour_label
@@ -13,23 +13,25 @@ def _hour(df: DataFrame) -> DataFrame:
     return df.withColumn("hour", hour_label("event_time"))
 
 
+def _subtotals(counted_rows: DataFrame, *sums: Column) -> DataFrame:
+    """Sums by zone, region and hour with subtotals. Only hourly sums, not readings, are copied to the levels."""
+    hourly = _hour(counted_rows).groupBy("zone", "region", "hour").agg(F.count(F.lit(1)).alias("n_readings"), *sums)
+    return hourly.rollup("zone", "region", "hour").agg(*[F.sum(c).alias(c) for c in hourly.columns[3:]])
+
+
 def quality_error_rates(counted_rows: DataFrame) -> DataFrame:
     """Quality-rule counts and error rate by zone, region and hour with subtotals (a rollup)."""
     bad_t, no_id = out_of_range(), missing_sensor()
-    return _hour(counted_rows).rollup("zone", "region", "hour").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_if(bad_t).alias("n_out_of_range"),
-        F.count_if(no_id).alias("n_missing_sensor"),
-        (F.count_if(bad_t | no_id) / F.count(F.lit(1))).alias("error_rate"),
-    )
+    counts = {"n_out_of_range": bad_t, "n_missing_sensor": no_id, "_bad": bad_t | no_id}
+    levels = _subtotals(counted_rows, *[F.count_if(c).alias(name) for name, c in counts.items()])
+    return levels.withColumn("error_rate", F.try_divide("_bad", "n_readings")).where("n_readings > 0").drop("_bad")
 
 
 def zone_region_hour_rollup(counted_rows: DataFrame) -> DataFrame:
     """Readings and clean-temperature mean by zone, region and hour with subtotals."""
     t = clean("temperature")
-    return _hour(counted_rows).rollup("zone", "region", "hour").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.count(t).alias("n_clean"), F.avg(t).alias("avg_temperature")
-    )
+    levels = _subtotals(counted_rows, F.count(t).alias("n_clean"), F.sum(t.cast("double")).alias("_sum"))
+    return levels.withColumn("avg_temperature", F.try_divide("_sum", "n_clean")).drop("_sum")
 
 
 def hourly_region_summary(counted_rows: DataFrame) -> DataFrame:

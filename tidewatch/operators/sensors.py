@@ -88,25 +88,18 @@ def temperature_spikes(readings: DataFrame, trailing: int = TRAILING_READINGS, z
 def silent_gaps(readings: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Stretches longer than ``silence_seconds`` between a sensor's consecutive distinct event times.
 
-    Gaps inside an hour bucket come from a lag within (sensor, bucket); gaps
-    across buckets from a lag over the per-bucket first and last times.
+    Event times are compared inside (sensor, hour) buckets first. Only the ends of
+    buckets and of gaps go on to the comparison across a sensor's buckets, a few
+    rows an hour, so a busy sensor is never sorted in one task.
     """
-    ev = timed(readings).where(F.col("sensor_id").isNotNull()).select("sensor_id", "event_time").distinct()
-    ev = ev.withColumn("_bucket", F.floor(epoch_seconds("event_time") / BUCKET_SECONDS))
-    inner = ev.select(
-        "sensor_id",
-        F.lag("event_time").over(Window.partitionBy("sensor_id", "_bucket").orderBy("event_time")).alias("gap_start"),
-        F.col("event_time").alias("gap_end"),
-    )
-    edges = ev.groupBy("sensor_id", "_bucket").agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"))
-    across = edges.select(
-        "sensor_id",
-        F.lag("_last").over(Window.partitionBy("sensor_id").orderBy("_bucket")).alias("gap_start"),
-        F.col("_first").alias("gap_end"),
-    )
-    gaps = inner.unionByName(across).where(F.col("gap_start").isNotNull())
-    gaps = gaps.withColumn("gap_seconds", epoch_seconds("gap_end") - epoch_seconds("gap_start"))
-    return gaps.where(F.col("gap_seconds") > silence_seconds)
+    times = timed(readings).where(F.col("sensor_id").isNotNull()).select("sensor_id", "event_time").distinct()
+    times = times.withColumn("_bucket", F.floor(epoch_seconds("event_time") / BUCKET_SECONDS))
+    bucket, sensor = (Window.partitionBy(*keys).orderBy("event_time") for keys in (["sensor_id", "_bucket"], ["sensor_id"]))
+    gap = epoch_seconds("event_time") - epoch_seconds("gap_start")
+    inside = times.withColumns({"gap_start": F.lag("event_time").over(bucket), "_next": F.lead("event_time").over(bucket)})
+    ends = inside.where(F.col("gap_start").isNull() | F.col("_next").isNull() | (gap > silence_seconds))
+    gaps = ends.withColumn("gap_start", F.coalesce("gap_start", F.lag("event_time").over(sensor)))
+    return gaps.select("sensor_id", "gap_start", F.col("event_time").alias("gap_end"), gap.alias("gap_seconds")).where(F.col("gap_seconds") > silence_seconds)
 
 
 def activity_summary(readings: DataFrame) -> DataFrame:
@@ -126,18 +119,13 @@ def activity_summary(readings: DataFrame) -> DataFrame:
 def region_conflicts(readings: DataFrame) -> DataFrame:
     """Sensors whose readings name two or more regions after normalising the text.
 
-    Pairs (sensor, region text) are aggregated first; only distinct texts go
+    Readings are counted per (sensor, region text) first; only these pairs go
     through the normaliser.
     """
-    with_sensor = readings.where(F.col("sensor_id").isNotNull())
-    pairs = with_sensor.where(F.col("region").isNotNull()).select("sensor_id", "region").distinct()
-    names = pairs.select("region").distinct().withColumn("norm", region_key("region"))
-    normed = pairs.join(names, "region").select("sensor_id", "norm").distinct()
-    per_sensor = normed.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n_regions"), F.sort_array(F.collect_list("norm")).alias("regions")
-    ).where(F.col("n_regions") >= 2)
-    volume = with_sensor.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_readings"))
-    return per_sensor.join(volume, "sensor_id").select("sensor_id", "n_regions", "regions", "n_readings")
+    pairs = readings.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id", "region").agg(F.count(F.lit(1)).alias("_n"))
+    named = pairs.withColumn("_norm", region_key("region"))
+    sensors = named.groupBy("sensor_id").agg(F.sort_array(F.collect_set("_norm")).alias("regions"), F.sum("_n").alias("n_readings"))
+    return sensors.select("sensor_id", F.size("regions").cast("bigint").alias("n_regions"), "regions", "n_readings").where("n_regions >= 2")
 
 
 def name_variants(readings: DataFrame, zones: DataFrame) -> DataFrame:

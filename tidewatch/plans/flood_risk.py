@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tidewatch.functions.risk import flood_risk
-from tidewatch.functions.time import hour_of_text, time_label
+from tidewatch.functions.time import hour_label, hour_of_text, time_label
 from tidewatch.operators import model as md
 from tidewatch.operators import rainfall as rn
 from tidewatch.operators import readings as rd
 from tidewatch.operators.metrics import compact_updates
-from tidewatch.operators.validation import write_validated
 from tidewatch.operators.watermark import accepted_means, batch_calendar, batch_groups, mark_late
 from tidewatch.operators.windows import window_means, with_window
 from tidewatch.plans.common import Tables
+from tidewatch.plans.messages import validated_messages
 from tidewatch.plans.metrics import read_v1, stored
 from tidewatch.schemas import V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STORED
 from tidewatch.session import work_path
@@ -28,6 +28,8 @@ from tidewatch.sources.keyed import read_keyed, upsert, write_keyed
 
 # A v1 table that tells windows written live from those added by a repair.
 BACKFILLED = StructType([*V1_STORED.fields, StructField("backfilled", BooleanType())])
+# Forecasts start here; the model learns from earlier hours.
+FORECAST_FROM = "2025-06-03 00"
 STREAM_REGION = "Meruna"
 STREAM_REGIONS = ("Meruna", "Tavelo", "Kirasan")
 
@@ -143,23 +145,30 @@ def replay_stream_metrics(t: Tables, validated: DataFrame, regions: Sequence[str
     return to_metrics(accepted_means(marked), t.rainfall_hourly)
 
 
-def _stream_table(spark: SparkSession, root: str, regions: Sequence[str], shared: bool) -> DataFrame:
-    """Validate once into valid and quarantine folders, then rebuild and upsert the stream's table."""
-    t = Tables(spark, root)
-    validated = write_validated(spark, t.reading_messages)
-    path = work_path(spark, "metrics_v1")
-    upsert(spark, stored(replay_stream_metrics(t, validated, regions, shared)), path, V1_KEY, V1_LAYOUT)
+def _stream_table(spark: SparkSession, root: str, regions: Sequence[str], shared: bool, folder: str | None) -> DataFrame:
+    """Stream new messages into the tables of ``folder``, then bring the windows of ``regions`` up to date there."""
+    folder = folder or work_path(spark, "flood_risk")
+    validated = validated_messages(spark, root, folder)
+    path = f"{folder}/metrics_v1"
+    upsert(spark, stored(replay_stream_metrics(Tables(spark, root), validated, regions, shared)), path, V1_KEY, V1_LAYOUT)
     return read_v1(spark, path)
 
 
-def flood_risk_stream(spark: SparkSession, root: str, region: str = STREAM_REGION) -> DataFrame:
-    """One region's stream outcome: quarantine written, scored windows upserted into the v1 table."""
-    return _stream_table(spark, root, [region], shared=False)
+def flood_risk_stream(spark: SparkSession, root: str, region: str = STREAM_REGION, folder: str | None = None) -> DataFrame:
+    """One region's stream outcome: quarantine written, scored windows upserted into the v1 table.
+
+    Messages are read as a checkpointed stream. Called again with the same
+    ``folder``, the job reads only what has arrived since and, as messages come
+    minute by minute, ends with the table that one run over everything gives.
+    """
+    return _stream_table(spark, root, [region], False, folder)
 
 
-def flood_risk_multi_region_stream(spark: SparkSession, root: str, regions: Sequence[str] = STREAM_REGIONS) -> DataFrame:
-    """Several regions in one stream, sharing one watermark."""
-    return _stream_table(spark, root, regions, shared=True)
+def flood_risk_multi_region_stream(
+    spark: SparkSession, root: str, regions: Sequence[str] = STREAM_REGIONS, folder: str | None = None
+) -> DataFrame:
+    """Several regions in one stream, sharing one watermark; otherwise as ``flood_risk_stream``."""
+    return _stream_table(spark, root, regions, True, folder)
 
 
 def _training_rows(t: Tables) -> DataFrame:
@@ -215,6 +224,26 @@ def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_floods(spark: SparkSession, root: str, first_hour: str = FORECAST_FROM, hours: int = 24) -> DataFrame:
+    """Probability of flooding three hours ahead for each region and hour of the day from ``first_hour`` on.
+
+    The model is fitted on labelled hours before that, saved, and loaded again to
+    forecast. Features hold only what had arrived by the end of their hour.
+    """
+    t = Tables(spark, root)
+    features = md.forecast_features(rd.counted(t.sensor_readings, t.region_zones), t.rainfall_hourly).persist()
+    path = work_path(spark, "models", "flood_forecast")
+    try:
+        md.train(md.labelled(features.where(F.col("hour") < first_hour), t.flood_labels), path)
+    finally:
+        features.unpersist()
+    start = F.to_timestamp(F.lit(f"{first_hour}:00:00"))
+    last = hour_label(start + F.make_dt_interval(hours=F.lit(hours - 1)))
+    asked = features.where((F.col("hour") >= first_hour) & (F.col("hour") <= last))
+    scored = md.score_with_model(asked, path).join(t.flood_labels.distinct(), ["region", "hour"], "left")
+    return scored.select("region", "hour", F.col("flood_risk").alias("probability"), "flooded")
+
+
 def evaluate_flood_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """AUC and log loss of the stand-in risk score on surveyed region-hours with complete features."""
     return md.evaluate(_training_rows(Tables(spark, root)))

@@ -67,10 +67,15 @@ def lateness_profile_stream(spark: SparkSession, root: str) -> DataFrame:
 def _counted_groups(spark: SparkSession, root: str) -> DataFrame:
     """Counted readings pre-aggregated per (region, window, landing batch), with the batch's stream position.
 
-    Micro-batch k is the k-th distinct landing batch_id of all readings.
+    Micro-batch k is the k-th distinct landing batch_id of all readings. The
+    groups are written once: calendar, progress and verdicts all start from
+    them, and the readings are scanned a single time.
     """
     t = Tables(spark, root)
-    groups = batch_groups(with_window(rd.with_event_time(t.sensor_readings)), F.col("batch_id"))
+    grouped = batch_groups(with_window(rd.with_event_time(t.sensor_readings)), F.col("batch_id"))
+    path = work_path(spark, "batch_groups")
+    grouped.write.parquet(path)
+    groups = spark.read.schema(grouped.schema).parquet(path)
     counted = rd.routed(groups.where(F.col("window_start").isNotNull()), t.region_zones)
     return counted.join(batch_calendar(groups), "batch")
 

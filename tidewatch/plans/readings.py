@@ -33,7 +33,8 @@ def mergeable_window_partials(spark: SparkSession, root: str) -> DataFrame:
 def window_coverage_gaps(spark: SparkSession, root: str, span: tuple[str, str] = COVERAGE_SPAN) -> DataFrame:
     """Mapped regions' 5-minute windows in the span that hold no reading."""
     t = Tables(spark, root)
-    return windows.coverage_gaps(rd.counted(t.sensor_readings, t.region_zones), t.region_zones, *span)
+    in_span = t.sensor_readings.where(F.col("timestamp").between(*span))  # as text, so the scan can skip other days
+    return windows.coverage_gaps(rd.counted(in_span, t.region_zones), t.region_zones, *span)
 
 
 def quality_rule_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ would otherwise push it forward.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def score_windows(windows: DataFrame, rain: DataFrame) -> DataFrame:
 def flood_risk_stream(
     spark: SparkSession,
     envelopes: DataFrame,
-    rain: DataFrame,
+    read_rain: Callable[[], DataFrame],
     regions: Sequence[str],
     table_path: str,
     checkpoint: str,
@@ -72,8 +72,9 @@ def flood_risk_stream(
     """Start the stream; every changed window is upserted into the keyed v1 table.
 
     ``envelopes`` must hold each message once (the topic itself, or the
-    landed table). The rainfall table is read at each batch, so corrections
-    that arrived by then are used.
+    landed table). ``read_rain`` opens the rainfall table anew at each batch,
+    since a DataFrame keeps the file list it was made with; corrections that
+    arrived by then are used.
     """
     windows = window_metrics_stream(envelopes, regions, delay)
 
@@ -82,7 +83,7 @@ def flood_risk_stream(
         try:
             if batch.isEmpty():  # watermark-only batches change no window
                 return
-            rows = score_windows(batch, rain).withColumn("day", F.substring("hour", 1, 10))
+            rows = score_windows(batch, read_rain()).withColumn("day", F.substring("hour", 1, 10))
             upsert(spark, rows, table_path, V1_KEY, partition_cols)
         finally:
             batch.unpersist()
