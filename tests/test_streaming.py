@@ -334,3 +334,22 @@ def test_rainfall_corrections_between_batches_are_used(spark, scratch):
         query.stop()
     after = {r.timestamp: r.flood_risk for r in read_keyed(spark, table, V1_STORED).collect()}
     assert max(after.values()) > max(before.values()) + 0.5
+
+
+def test_outage_stream_raises_closes_and_survives_restarts(spark, scratch):
+    """Sensor 1 is silent from batch 2 to 40; sensor 2 never returns; sensor 3 is always heard."""
+    from tidewatch.streaming.outages import EVENTS, outage_stream, outages
+
+    schema = pa.schema([("sensor_id", pa.int32()), ("batch_id", pa.int64())])
+    heard = [[(1, 2), (2, 2), (3, 2)], [(3, 10)], [(3, 20), (3, 20)], [(3, 30)], [(1, 40), (3, 40)]]
+    files = [[{"sensor_id": s, "batch_id": b} for s, b in rows] for rows in heard]
+    seen = []
+    for part, start in ((files[:4], 0), (files[4:], 4), ([], 5)):
+        write_batches(f"{scratch}/in", part, schema, start)
+        readings = spark.readStream.schema("sensor_id int, batch_id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        drain(outage_stream(readings, f"{scratch}/events", f"{scratch}/ckpt"))
+        events = spark.read.schema(EVENTS).parquet(f"{scratch}/events")
+        seen.append(sorted(map(tuple, outages(events, spark.read.parquet(f"{scratch}/in")).collect())))
+    assert seen[0] == [(1, 2, 20, None), (2, 2, 20, None)]
+    assert seen[1] == seen[2] == [(1, 2, 20, 40), (2, 2, 20, None)]
+    assert events.count() == 3

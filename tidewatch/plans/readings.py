@@ -12,6 +12,9 @@ from tidewatch.operators import reports, sensors, windows
 from tidewatch.operators.curation import write_curated
 from tidewatch.plans.common import Tables
 from tidewatch.session import work_path
+from tidewatch.sources.tables import stream_table
+from tidewatch.streaming.common import drain
+from tidewatch.streaming.outages import EVENTS, outage_stream, outages
 
 # The span the coverage report checks, UTC.
 COVERAGE_SPAN = ("2025-06-02 00:00:00", "2025-06-04 00:00:00")
@@ -120,6 +123,14 @@ def silent_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
     return sensors.silent_gaps(Tables(spark, root).sensor_readings)
 
 
+def stream_sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Run the outage stream over the landed readings; one row per silence of more than 15 minutes."""
+    readings = Tables(spark, root).sensor_readings
+    events = work_path(spark, "sensor_outages")
+    drain(outage_stream(stream_table(spark, root, "sensor_readings", 1), events, work_path(spark, "checkpoints", "outages")))
+    return outages(spark.read.schema(EVENTS).parquet(events), readings)
+
+
 def sensor_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor: volume, event span, rows with a bad time, rule faults, region texts, last arrival."""
     return sensors.activity_summary(Tables(spark, root).sensor_readings)
