@@ -78,8 +78,24 @@ def test_chat_windows_hold_each_turn_once_and_keep_the_system_turn(spark, budget
     assert trained == [t for r, t in said if r == "assistant"]
 
 
+def test_stretches_of_a_long_conversation_carry_on_from_each_other(spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH", 16)
+    said = [("system", "be brief"), *[("user\n\\n" if i % 2 else "assistant", f"turn {i}") for i in range(1, 100)]]
+    rows = [(c, i, r, t) for c in (1, None) for i, (r, t) in enumerate(said)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), 90, history=30).collect()
+    for c in (1, None):
+        new = []
+        for w in sorted((w for w in windows if w["conv_id"] == c), key=lambda w: w["window"]):
+            turns = [(role, text) for role, text, _ in chat.read_turns(w["text"])]
+            if new:
+                assert turns[0] == said[0] and turns[1 : w["repeated"]] == new[len(new) - w["repeated"] + 1 :] and w["repeated"] > 1
+            new += turns[w["repeated"] :]
+        assert new == said
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
+    turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     rows = sharding.records(none)
     measured = quality.measures(none)
     for df in (
@@ -89,6 +105,7 @@ def test_empty_tables_give_no_rows(spark):
         sharding.assign(rows, sharding.place_slots(rows, 4)),
         mixing.mix(none),
         packing.pack(none),
+        chat.format_windows(turns),
         none.select(language.identify(F.col("text"), language.learn(none))),
     ):
         assert df.count() == 0
