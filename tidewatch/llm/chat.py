@@ -140,7 +140,7 @@ def _stretches(turns: DataFrame, before: int) -> DataFrame:
     first = (
         turns.where("role = 'system'")
         .groupBy("conv_id")
-        .agg(F.min(F.struct("turn", "role", "text", "tokens")).alias("system"))
+        .agg(F.min(F.struct("turn", "role", "text")).alias("system"))
         .select(F.col("conv_id").alias("of"), "system", F.floor(F.coalesce("system.turn", F.lit(0)) / STRETCH).alias("since"))
     )
     later = turns.select("conv_id", own.alias("stretch")).where("stretch > 0").distinct()
@@ -183,10 +183,9 @@ def format_windows(
         F.col("turn").cast("long"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        tokens("text").alias("tokens"),
     )
-    rows = _stretches(turns, min(STRETCH, history // MARK_TOKENS)).repartition("conv_id", "stretch")
-    ordered = rows.sortWithinPartitions("conv_id", "stretch", F.desc("context"), "turn", "role", "text")
+    rows = _stretches(turns, min(STRETCH, history // MARK_TOKENS)).withColumn("tokens", tokens("text"))
+    ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", F.desc("context"), "turn", "role", "text")
     return ordered.select("conv_id", "stretch", "context", "role", "text", "tokens").mapInArrow(run, WINDOWS)
 
 
