@@ -17,12 +17,13 @@ from tidewatch.operators.validation import validate
 from tidewatch.plans.flood_risk import replay_stream_metrics
 from tidewatch.plans.metrics import stored
 from tidewatch.schemas import ENVELOPE, LANDED_READING, METRIC_UPDATES, RAINFALL, V1_KEY, V1_LAYOUT, V1_STORED
-from tidewatch.sources.keyed import read_keyed, upsert
+from tidewatch.sources.keyed import in_range, read_keyed, upsert
 from tidewatch.streaming.common import drain
 from tidewatch.streaming.flood_risk import flood_risk_stream
 from tidewatch.streaming.landing import land
 from tidewatch.streaming.metrics import alert_stream, upsert_stream
 from tidewatch.streaming.readings import dedup_stream
+from tidewatch.streaming.validation import quarantine_stream, validate_stream
 
 # Late-data trace for one region: (batch, [(event time, temperature), ...]).
 TRACE = [
@@ -273,9 +274,7 @@ def test_lateness_stream_resumes_and_counts_copies_once(spark, scratch):
     got = row[0]
     assert (got.median_lateness, got.p95_lateness, got.p99_lateness, got.p999_lateness) == (disc(0.5), disc(0.95), disc(0.99), disc(0.999))
 
-
 def test_validation_stream_restarts_without_loss_or_duplicates(spark, scratch):
-    from tidewatch.streaming.validation import validate_stream
 
     folder, valid, quarantine, ckpt = f"{scratch}/in", f"{scratch}/valid", f"{scratch}/q", f"{scratch}/ckpt"
     batches = trace_envelopes()
@@ -294,6 +293,26 @@ def test_validation_stream_restarts_without_loss_or_duplicates(spark, scratch):
     assert keys.distinct().count() == keys.count()
 
 
+def test_quarantine_stream_keeps_each_rejected_message_once(spark, scratch):
+    folder, out = f"{scratch}/in", f"{scratch}/out"
+    good, bad = trace_envelopes()[0][0], {**trace_envelopes()[1][0], "payload": b"made-up text that is no reading"}
+    for start, offset in enumerate([10, 20]):
+        write_batches(folder, [[good, {**bad, "msg_offset": offset}]], ENVELOPE_ARROW, start=start)
+        drain(quarantine_stream(spark.readStream.schema(ENVELOPE).parquet(folder), out, f"{scratch}/ckpt"))
+    kept = spark.read.parquet(out).collect()
+    assert sorted((r["msg_offset"], bytes(r["payload"])) for r in kept) == [(10, bad["payload"]), (20, bad["payload"])]
+
+
+def test_alerts_look_up_only_the_days_of_new_windows(spark, scratch):
+    days = spark.range(9).selectExpr("id", "concat('2025-06-0', id + 1) AS day")
+    days.write.partitionBy("day").parquet(f"{scratch}/stored")
+    found = in_range(spark.read.schema(days.schema).parquet(f"{scratch}/stored"), days.where("id IN (3, 5)"), ["day"])
+    assert sorted(r["id"] for r in found.collect()) == [3, 4, 5]
+    assert len({f for r in found.select("_metadata.file_path").collect() for f in r}) == 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "2025-06-04" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+
+
 def test_flood_risk_job_resumes_to_the_same_table(spark, scratch, data_root):
     """The stored messages arrive in two parts, those of the second day after a stop."""
     import shutil

@@ -74,6 +74,17 @@ def write_keyed(
     )
 
 
+def in_range(stored: DataFrame, new_rows: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """``stored`` between the first and last value that ``new_rows`` has of each partition column.
+
+    The ends become literals in the plan, so folders outside are not read.
+    """
+    ends = new_rows.agg(*[f(c) for c in partition_cols for f in (F.min, F.max)]).first()
+    for c, low, high in zip(partition_cols, ends[::2], ends[1::2]):
+        stored = stored.where(F.col(c).between(low, high))
+    return stored
+
+
 def upsert(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -108,9 +119,7 @@ def upsert(
     try:
         columns = new_rows.columns
         stored = read_keyed(spark, path, new_rows.schema, file_format, options).select(*columns)
-        ends = new_rows.agg(*[f(c) for c in partition_cols for f in (F.min, F.max)]).first()
-        for c, low, high in zip(partition_cols, ends[::2], ends[1::2]):  # as literals, so other folders are not read
-            stored = stored.where(F.col(c).between(low, high))
+        stored = in_range(stored, new_rows, partition_cols)
         touched = new_rows.select(*partition_cols).distinct()
         stored_touched = stored.join(touched, partition_cols, "left_semi")
         if version:

@@ -74,7 +74,8 @@ def flood_risk_stream(
     ``envelopes`` must hold each message once (the topic itself, or the
     landed table). ``read_rain`` opens the rainfall table anew at each batch,
     since a DataFrame keeps the file list it was made with; corrections that
-    arrived by then are used.
+    arrived by then are used. Invalid messages are left out here;
+    ``validation.quarantine_stream`` keeps them.
     """
     windows = window_metrics_stream(envelopes, regions, delay)
 

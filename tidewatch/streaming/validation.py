@@ -10,6 +10,14 @@ from tidewatch.streaming.common import run, write_epoch
 from tidewatch.streaming.landing import distinct_envelopes
 
 
+def quarantine_stream(envelopes: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each rejected message with its raw payload and reasons (file sink, exactly once).
+
+    Runs beside a job that only uses the valid messages of the same source.
+    """
+    return run(validate(envelopes).where("NOT is_valid"), checkpoint, sink_path=quarantine_path, available_now=available_now)
+
+
 def validate_stream(
     envelopes: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, dedup_delay: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
