@@ -93,6 +93,13 @@ def test_unusual_writing_is_told_from_usual_writing(spark):
     assert kept == [True] * 9 + [False, False]
 
 
+def test_verdicts_agree_with_labels(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    found = quality.quality_verdicts(spark, f"{data_root}/sf0.1").where("NOT base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["share"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.998 and kept[0] < 0.2
+
+
 def test_fingerprints_show_edits(spark):
     draw = np.random.default_rng(5)
     a, b = ("".join(draw.choice(list("abcdefgh é"), 6000)) for _ in range(2))

@@ -2,8 +2,10 @@
 
 Each language's reference is the mean share of character classes and of common
 words over its documents. A document is kept if it passes the repetition rules
-and both its histograms lie close to those of some language, measured by the
-Jensen-Shannon distance (0 equal, 1 nothing in common).
+and its histograms lie close to those of some language, measured by the sum of
+their Jensen-Shannon distances (each 0 if equal, 1 with nothing in common).
+Text without the small words of a language, such as lists of keywords, thus
+needs more usual letters and signs than prose does.
 
 Histograms of short texts say little, so texts under ``MIN_WORDS`` words have
 failed before they are compared, and are not part of any reference.
@@ -25,9 +27,9 @@ from tidewatch.llm.common import documents as read_documents
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Largest distance from the closest language that still counts as usual writing.
-MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.5
+#: Largest sum of both distances from the closest language that still counts as usual writing,
+#: chosen on labelled documents so that hardly a good one fails.
+MAX_DISTANCE = 0.38
 #: References kept, by number of documents.
 MAX_LANGUAGES = 100
 #: Character classes in the order they are taken out of a text; what remains is the last class.
@@ -111,7 +113,7 @@ def judged(measured: DataFrame, known: list[dict]) -> DataFrame:
     return (
         measured.withColumns(shares)
         .withColumns({"base_failed": failed, "class_distance": closest("classes"), "word_distance": closest("common")})
-        .withColumn("kept", ~F.col("base_failed") & (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("class_distance") + F.col("word_distance") <= MAX_DISTANCE))
         .drop(*shares)
     )
 
