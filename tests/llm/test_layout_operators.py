@@ -47,6 +47,8 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
 
 def test_packed_pieces_give_back_every_document(spark):
     texts = odd_texts() + ["It's 12 o'clock... I'LL Σας ΟΔΟΣ ä 日本", "word " * 300]
+    # Made-up texts that quote the vocabulary's added tokens.
+    texts += ["Ends with <|endoftext|>", "a<|startoftext|>B.<|endoftext|><|endoftext|>\n\u0301c", "<|ENDOFTEXT|> <|endoftext |>"]
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     expected = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
     pieces = packing.pack(documents(spark, texts), length=64).toPandas().sort_values(["doc_id", "start"])

@@ -50,11 +50,15 @@ class WordIds(dict):
     """Ids of each lower-case word as little-endian 32-bit integers, learned as words are met.
 
     For vocabularies that lower-case, drop white space and split by ``PIECES``.
-    Most words recur, so few reach the tokenizer.
+    Most words recur, so few reach the tokenizer. Texts that quote one of the
+    vocabulary's added tokens, which are found before anything is split, go
+    through the whole tokenizer.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer(Tokenizer.from_file(path).model)
+        self.whole = Tokenizer.from_file(path)
+        self.added = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.tokenizer = Tokenizer(self.whole.model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def learn(self, words: set[str]) -> None:
@@ -74,11 +78,16 @@ class WordIds(dict):
         """The ids of each text and the end id."""
         end, out = end_id.to_bytes(4, "little"), []
         for i in range(0, len(texts), 50):
-            split = [SENTENCE_SIGN.sub(r" \1", _lower(t or "")).replace("\n", " ").split(" ") for t in texts[i : i + 50]]
+            part = [t or "" for t in texts[i : i + 50]]
+            quoting = {j: self._encode_whole(t) for j, t in enumerate(part) if any(a in t for a in self.added)}
+            split = [[] if j in quoting else SENTENCE_SIGN.sub(r" \1", _lower(t)).replace("\n", " ").split(" ") for j, t in enumerate(part)]
             self.learn(set().union(*split))
-            out += [b"".join(map(self.__getitem__, words)) + end for words in split]
+            out += [quoting.get(j, b"") + b"".join(map(self.__getitem__, words)) + end for j, words in enumerate(split)]
         return out
 
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 def _lower(text: str) -> str:
     """Lower case letter by letter, as the vocabulary has it: a final sigma is like any other."""
