@@ -6,16 +6,20 @@ by id, address and date. Ids are built from the response's id, so deriving
 again gives the same records. ``headers`` followed by ``block`` and two line
 breaks is a complete WARC 1.1 record.
 
+Chunked framing and the codings gzip, deflate, br and zstd are undone first. A
+body in another coding has no text, and its metadata names the coding as
+``not-decoded``.
+
 Edge cases: a NULL block is an empty response; without a blank line the whole
 block is the body; text that its charset cannot decode gets replacement signs;
-a missing address or date leaves that header out; repeated responses give
+a body that is stored decoded although its headers name a coding is read as it
+is, a damaged one as far as it can be decoded; a missing address or date leaves that header out; repeated responses give
 repeated records; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
@@ -31,6 +35,11 @@ MARKUP = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|
 INLINE = {"a", "abbr", "b", "code", "em", "font", "i", "mark", "s", "small", "span", "strong", "sub", "sup", "u"}
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
+#: Arrow's name for each content coding; its gzip reads zlib streams too.
+CODECS = {"gzip": "gzip", "x-gzip": "gzip", "deflate": "gzip", "br": "brotli", "zstd": "zstd"}
+CHUNK_SIZE = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+#: Bytes that packed data has and pages do not.
+CONTROL = re.compile(rb"[\x01-\x08\x0e-\x1a\x1c-\x1f]")
 RECORDS = "warc_type string, record_id string, refers_to string, target_uri string, block_digest string, headers string, block binary"
 
 
@@ -47,14 +56,66 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _decoded(headers: list[str], body: bytes) -> str:
-    known = {name.strip().lower(): value.strip() for name, _, value in (h.partition(":") for h in headers)}
-    if known.get("content-encoding", "").lower() == "gzip":
+def _without_chunks(body: bytes) -> bytes:
+    """The body without chunk sizes and trailers; from where the framing is broken, it stays as it is."""
+    found, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if start == end:
+            return b"".join(found)
+        if body[end : end + 2] not in (b"\r\n", b"\r", b""):
+            break
+        found.append(body[start:end])
+        at = end + 2
+    return b"".join([*found, body[at:]])
+
+
+def _unpacked(coding: str, data: bytes) -> bytes | None:
+    """The data without one coding, None if it cannot be read."""
+    codec = CODECS.get(coding)
+    if codec:
+        try:
+            return pa.CompressedInputStream(pa.BufferReader(data), codec).read()
+        except OSError:
+            pass
+    if coding == "deflate":  # some servers leave out the zlib header
         try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):  # cut off or not compressed after all: read as it is
+            return zlib.decompress(data, -zlib.MAX_WBITS)
+        except zlib.error:
             pass
-    charset = CHARSET.search(known.get("content-type", ""))
+    if not CONTROL.search(data):
+        return data
+    found = []
+    if codec:
+        stream = pa.CompressedInputStream(pa.BufferReader(data), codec)
+        try:
+            while byte := stream.read(1):
+                found.append(byte)
+        except OSError:
+            pass
+    if coding == "deflate" and not found:
+        try:
+            found.append(zlib.decompressobj(-zlib.MAX_WBITS).decompress(data))
+        except zlib.error:
+            pass
+    return b"".join(found) or None
+
+
+def _without_codings(headers: list[tuple[str, str]], name: str, body: bytes) -> tuple[bytes, str]:
+    """The body without the codings that a header lists, last one first, and the coding that could not be undone."""
+    listed = [c.strip().lower() for key, value in headers if key == name for c in value.split(",")]
+    for coding in reversed(listed):
+        if coding in ("", "identity"):
+            continue
+        data = _without_chunks(body) if coding == "chunked" else _unpacked(coding, body)
+        if data is None:
+            return body, coding
+        body = data
+    return body, ""
+
+
+def _text(headers: list[tuple[str, str]], body: bytes) -> str:
+    charset = CHARSET.search(dict(headers).get("content-type", ""))
     try:
         return body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
@@ -66,12 +127,16 @@ def derived(record_id: str, target_uri: str | None, date: str | None, block: byt
     head, gap, body = (block or b"").partition(b"\r\n\r\n")
     head, body = (head, body) if gap else (b"", head)
     source = head.decode("latin-1").split("\r\n") if head else []
-    page = _decoded(source[1:], body)
+    known = [(name.strip().lower(), value.strip()) for name, _, value in (h.partition(":") for h in source[1:])]
+    payload, unread = _without_codings(known, "transfer-encoding", body)
+    content, unread = (b"", unread) if unread else _without_codings(known, "content-encoding", payload)
+    page = "" if unread else _text(known, content)
     title = TITLE.search(page)
     ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}').urn}>" for kind in ("metadata", "conversion")}
     fields = [("status", source[0] if source else ""), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
     fields += [("source-header", h) for h in source[1:]]
-    fields += [("source-block-digest", digest(block or b"")), ("source-payload-digest", digest(body)), ("converted-to", ids["conversion"])]
+    fields += [("source-block-digest", digest(block or b"")), ("source-payload-digest", digest(payload)), ("not-decoded", unread)]
+    fields += [("converted-to", ids["conversion"])]
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields if v)),
         "conversion": ("text/plain; charset=utf-8", plain_text(page)),
