@@ -71,6 +71,14 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents(spark, []).columns
 
 
+def test_other_texts_under_the_same_id_stay(spark):
+    rows = [(1, "a b c d"), (3, "a b c d"), (3, "something else entirely here"), (8, "something else entirely here")]
+    rows += [(1, "one more text of its own"), (1, "one more text of its own"), (None, "a b c d"), (None, "a b c d")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.where("doc_id IS NOT NULL").collect())) == [rows[0], rows[4], rows[2]]
+    assert kept.where("doc_id IS NULL").count() == 1
+
+
 def test_quality_counts(spark):
     texts = odd_texts() + ["a\na\n \nb # | $", "x y z x y z x y z"]
     expected = []

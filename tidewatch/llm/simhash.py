@@ -16,7 +16,8 @@ rows per fingerprint.
 
 Edge cases: a text without words has fingerprint 0 and links like any other; a
 shorter text than one shingle counts as one; rows sharing a doc_id count as one
-document; a NULL doc_id takes the component of its equals, if any; an empty
+document in components, but only copies of one text do when duplicates are
+removed, as sources may number their documents separately; a NULL doc_id takes the component of its equals, if any; an empty
 table gives no rows.
 """
 
@@ -56,14 +57,14 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every document."""
+def fingerprints(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS, *others: str) -> DataFrame:
+    """(doc_id, fingerprint) of every document, and other columns of it."""
 
     @F.pandas_udf("long")
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words_per_shingle) for t in texts], dtype="int64")
 
-    return documents.select("doc_id", run("text").alias("fingerprint"))
+    return documents.select("doc_id", run("text").alias("fingerprint"), *others)
 
 
 def _bits(start: int, width: int) -> int:
@@ -133,13 +134,28 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS
 def without_near_duplicates(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``documents`` with one document of each component: the one with the smallest doc_id.
 
-    Rows repeating a doc_id are one document. Rows without an id stay, once per text.
+    Components are made of fingerprints here, so different texts with one doc_id
+    don't tie theirs together. Repeated rows stay once, and so do rows without an
+    id for each text.
     """
-    found = near_duplicates(documents, words_per_shingle)
-    later = found.where("component_id < doc_id").select("doc_id").distinct()
-    kept = documents.join(later, "doc_id", "left_anti").select(*documents.columns)
-    own = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return kept.withColumn("_unidentified", own).dropDuplicates(["doc_id", "_unidentified"]).drop("_unidentified")
+    rows = documents.withColumn("_text", F.xxhash64("text"))
+    prints = stored(
+        fingerprints(rows.where("doc_id IS NOT NULL"), words_per_shingle, "_text").select(
+            "fingerprint", F.struct(F.col("doc_id").alias("id"), F.col("_text").alias("hash")).alias("doc")
+        ),
+        "simhash",
+    )
+    near = components(links(prints.select(F.col("fingerprint").alias("doc_id"), "fingerprint")))
+    groups = prints.groupBy("fingerprint").agg(F.min("doc").alias("first"))
+    groups = groups.join(near, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+    groups = stored(groups, "simhash_groups")
+    stays = groups.groupBy("component").agg(F.min("first").alias("stays"))
+    later = prints.join(groups.join(stays, "component").select("fingerprint", "stays"), "fingerprint").where("doc > stays")
+    later = later.select(F.col("doc.id").alias("doc_id"), F.col("doc.hash").alias("_text")).distinct()
+    kept = rows.join(later, ["doc_id", "_text"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "_text"]).select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
