@@ -11,10 +11,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.operators.validation import validate
-from tidewatch.plans.flood_risk import replay_stream_metrics
 from tidewatch.plans.metrics import stored
 from tidewatch.schemas import ENVELOPE, LANDED_READING, METRIC_UPDATES, RAINFALL, V1_KEY, V1_LAYOUT, V1_STORED
 from tidewatch.sources.keyed import in_range, read_keyed, upsert
@@ -23,6 +22,7 @@ from tidewatch.streaming.flood_risk import flood_risk_stream
 from tidewatch.streaming.landing import land
 from tidewatch.streaming.metrics import alert_stream, upsert_stream
 from tidewatch.streaming.readings import dedup_stream
+from tidewatch.streaming.refresh import own_limits, refresh_stream, watermark_by_minute
 from tidewatch.streaming.validation import quarantine_stream, validate_stream
 
 # Late-data trace for one region: (batch, [(event time, temperature), ...]).
@@ -94,17 +94,17 @@ def test_stream_reproduces_late_data_trace(spark, scratch):
     assert table_means(spark, table) == EXPECTED
 
 
-def test_replay_equals_stream(spark, scratch):
-    folder = f"{scratch}/in"
-    write_batches(folder, trace_envelopes(), ENVELOPE_ARROW)
+def refreshed(spark, source, folder, rule, files=1000):
+    envelopes = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", files).parquet(source)
+    drain(refresh_stream(spark, envelopes, lambda: rain_table(spark), rule, folder))
+    return {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in read_keyed(spark, f"{folder}/metrics_v1", V1_STORED).collect()}
 
-    class T:
-        rainfall_hourly = rain_table(spark)
 
-    validated = validate(spark.read.schema(ENVELOPE).parquet(folder))
-    replayed = replay_stream_metrics(T, validated, ["Meruna"], shared=False)
-    got = {r["timestamp"]: round(r["avg_temperature"], 4) for r in replayed.collect()}
-    assert got == EXPECTED
+@pytest.mark.parametrize("files", [1, 3, 1000])
+def test_minutes_of_any_batch_size_end_as_the_stream_does(spark, scratch, files):
+    write_batches(f"{scratch}/in", trace_envelopes(), ENVELOPE_ARROW)
+    got = refreshed(spark, f"{scratch}/in", f"{scratch}/work", watermark_by_minute(["Meruna"], shared=False), files)
+    assert {time: mean for (_, time), mean in got.items()} == EXPECTED
 
 
 def test_stream_resumes_from_checkpoint(spark, scratch):
@@ -234,16 +234,15 @@ def test_shared_watermark_stream_equals_replay(spark, scratch):
     drain(flood_risk_stream(spark, envelopes, lambda: rain_table(spark), ["Meruna", "Tavelo"], table, ckpt))
     streamed = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in read_keyed(spark, table, V1_STORED).collect()}
 
-    class T:
-        rainfall_hourly = rain_table(spark)
-
-    validated = validate(spark.read.schema(ENVELOPE).parquet(folder))
-    replayed = replay_stream_metrics(T, validated, ["Meruna", "Tavelo"], shared=True)
-    got = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in replayed.collect()}
-    assert got == streamed
-    own = replay_stream_metrics(T, validated, ["Meruna", "Tavelo"], shared=False)
-    own = {(r["region"], r["timestamp"]): round(r["avg_temperature"], 4) for r in own.collect()}
-    assert own[("Tavelo", "2025-04-01 08:00:00")] != got[("Tavelo", "2025-04-01 08:00:00")]
+    both = ["Meruna", "Tavelo"]
+    assert refreshed(spark, folder, f"{scratch}/shared", watermark_by_minute(both, shared=True), 2) == streamed
+    own = refreshed(spark, folder, f"{scratch}/own", watermark_by_minute(both, shared=False), 2)
+    assert own[("Tavelo", "2025-04-01 08:00:00")] != streamed[("Tavelo", "2025-04-01 08:00:00")]
+    zones = spark.createDataFrame([(r,) for r in both], "region string")
+    limits = [refreshed(spark, folder, f"{scratch}/limits{n}", own_limits(spark, zones), n) for n in (1, 2, 5)]
+    assert limits[0] == limits[1] == limits[2] and limits[0][("Tavelo", "2025-04-01 08:00:00")] == 36.6667
+    alone = refreshed(spark, folder, f"{scratch}/alone", own_limits(spark, zones.where("region = 'Tavelo'")))
+    assert alone == {k: v for k, v in limits[0].items() if k[0] == "Tavelo"}
 
 
 def test_lateness_stream_resumes_and_counts_copies_once(spark, scratch):

@@ -58,6 +58,19 @@ def exact_profile(lateness: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return lateness.groupBy(*group).agg(*aggs)
 
 
+def profile_of_counts(counts: DataFrame, *group: str) -> DataFrame:
+    """The exact profile from a table of ``lateness`` seconds and how often each occurs (``n``), per ``group``.
+
+    The value of rank ceil(q * n) is the first whose running count reaches it.
+    """
+    upto = Window.partitionBy(*group).orderBy("lateness").rangeBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"_rank": F.sum("n").over(upto), "_all": F.sum("n").over(Window.partitionBy(*group))})
+    reached = lambda q: F.col("_rank") * 1000 >= F.col("_all") * round(q * 1000)
+    return ranked.groupBy(*group).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_readings"), *[F.min(F.when(reached(q), F.col("lateness"))).alias(name) for q, name in PROFILE]
+    )
+
+
 def minute_histogram(lateness: DataFrame) -> DataFrame:
     """Readings per whole lateness minute (floor, so -1 holds -60..-1 s) and the cumulative share.
 

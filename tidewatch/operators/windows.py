@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.time import WINDOW_MINUTES, window_start
+from tidewatch.functions.risk import flood_risk
+from tidewatch.functions.time import WINDOW_MINUTES, hour_of_text, time_label, window_start
+from tidewatch.operators.rainfall import attach_rainfall
 from tidewatch.operators.readings import timed
+from tidewatch.schemas import V1_COLUMNS
 
 MEASURES = ["temperature", "humidity", "pressure"]
 
@@ -29,6 +32,19 @@ def window_means(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def to_metrics(windows: DataFrame, rain: DataFrame) -> DataFrame:
+    """Window means (region, window_start, avg_*) as scored v1 rows.
+
+    The key texts come from the window start; rainfall is the hour's latest
+    report; risk is computed from the double means and only then narrowed.
+    """
+    keyed = windows.withColumn("timestamp", time_label("window_start")).withColumn("hour", hour_of_text("timestamp"))
+    scored = attach_rainfall(keyed, rain).withColumn("flood_risk", flood_risk())
+    return scored.select(
+        *[F.col(c).cast("float").alias(c) if c.startswith("avg_") or c == "flood_risk" else F.col(c) for c in V1_COLUMNS]
+    )
+
+
 def window_averages(readings: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Per region text (as sent) and window: the three means and the reading count."""
     rows = with_window(timed(readings).where(F.col("region").isNotNull()), minutes)

@@ -17,14 +17,15 @@ from tidewatch.operators import model as md
 from tidewatch.operators import rainfall as rn
 from tidewatch.operators import readings as rd
 from tidewatch.operators.metrics import compact_updates
-from tidewatch.operators.watermark import accepted_means, batch_calendar, batch_groups, mark_late
-from tidewatch.operators.windows import window_means, with_window
+from tidewatch.operators.windows import to_metrics, window_means, with_window
 from tidewatch.plans.common import Tables
-from tidewatch.plans.messages import validated_messages
 from tidewatch.plans.metrics import read_v1, stored
-from tidewatch.schemas import V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STORED
+from tidewatch.schemas import METRICS_V1, V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STORED
 from tidewatch.session import work_path
-from tidewatch.sources.keyed import read_keyed, upsert, write_keyed
+from tidewatch.sources.keyed import read_keyed, table_exists, upsert, write_keyed
+from tidewatch.sources.tables import stream_table
+from tidewatch.streaming.common import drain
+from tidewatch.streaming.refresh import Rule, everything, own_limits, refresh_stream, watermark_by_minute
 
 # A v1 table that tells windows written live from those added by a repair.
 BACKFILLED = StructType([*V1_STORED.fields, StructField("backfilled", BooleanType())])
@@ -34,19 +35,6 @@ STREAM_REGION = "Meruna"
 STREAM_REGIONS = ("Meruna", "Tavelo", "Kirasan")
 
 
-def to_metrics(windows: DataFrame, rain: DataFrame) -> DataFrame:
-    """Window means (region, window_start, avg_*) as scored v1 rows.
-
-    The key texts come from the window start; rainfall is the hour's latest
-    report; risk is computed from the double means and only then narrowed.
-    """
-    keyed = windows.withColumn("timestamp", time_label("window_start")).withColumn("hour", hour_of_text("timestamp"))
-    scored = rn.attach_rainfall(keyed, rain).withColumn("flood_risk", flood_risk())
-    return scored.select(
-        *[F.col(c).cast("float").alias(c) if c.startswith("avg_") or c == "flood_risk" else F.col(c) for c in V1_COLUMNS]
-    )
-
-
 def rainfall_latest_reports(spark: SparkSession, root: str) -> DataFrame:
     """One rainfall value per region and hour: the latest correction (larger value on a tie), with the report count."""
     return rn.latest_reports(Tables(spark, root).rainfall_hourly)
@@ -131,27 +119,27 @@ def backfill_missing_windows(spark: SparkSession, root: str) -> DataFrame:
     return read_keyed(spark, path, BACKFILLED).select(*V1_COLUMNS, "backfilled")
 
 
-def replay_stream_metrics(t: Tables, validated: DataFrame, regions: Sequence[str], shared: bool) -> DataFrame:
-    """The final metrics table the flood-risk stream reaches, rebuilt from the landed topic.
+def _refreshed(spark: SparkSession, root: str, rule: Rule, folder: str | None) -> DataFrame:
+    """Stream new messages into the tables of ``folder`` and return the metrics there."""
+    folder = folder or work_path(spark, "flood_risk")
+    envelopes = stream_table(spark, root, "reading_messages")
+    drain(refresh_stream(spark, envelopes, lambda: Tables(spark, root).rainfall_hourly, rule, folder))
+    path = f"{folder}/metrics_v1"
+    return read_v1(spark, path) if table_exists(spark, path) else spark.createDataFrame([], METRICS_V1)
+
+
+def refresh_flood_risk_metrics(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring the scored windows of every mapped region up to date with the messages that came since the last run.
 
-    Micro-batch k holds the messages of the k-th non-empty minute of broker
-    time. Validated messages are pre-aggregated per (region, window, minute);
-    groups of ``regions`` are then flagged by the watermark rule and the
-    accepted ones merged into window means.
+    However the messages are split over runs, and however late or often they come,
+    the table is the one that a single run over all of them gives.
     """
-    groups = batch_groups(with_window(validated), F.date_trunc("minute", "msg_time"))
-    kept = groups.where(F.col("window_start").isNotNull() & F.col("region").isin(list(regions)))
-    marked = mark_late(kept.join(batch_calendar(groups), "batch"), () if shared else ("region",))
-    return to_metrics(accepted_means(marked), t.rainfall_hourly)
+    return _refreshed(spark, root, everything(Tables(spark, root).region_zones), folder)
 
 
-def _stream_table(spark: SparkSession, root: str, regions: Sequence[str], shared: bool, folder: str | None) -> DataFrame:
-    """Stream new messages into the tables of ``folder``, then bring the windows of ``regions`` up to date there."""
-    folder = folder or work_path(spark, "flood_risk")
-    validated = validated_messages(spark, root, folder)
-    path = f"{folder}/metrics_v1"
-    upsert(spark, stored(replay_stream_metrics(Tables(spark, root), validated, regions, shared)), path, V1_KEY, V1_LAYOUT)
-    return read_v1(spark, path)
+def flood_risk_all_regions_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All mapped regions in one stream, each with its own limit for late data."""
+    return _refreshed(spark, root, own_limits(spark, Tables(spark, root).region_zones), folder)
 
 
 def flood_risk_stream(spark: SparkSession, root: str, region: str = STREAM_REGION, folder: str | None = None) -> DataFrame:
@@ -161,14 +149,14 @@ def flood_risk_stream(spark: SparkSession, root: str, region: str = STREAM_REGIO
     ``folder``, the job reads only what has arrived since and, as messages come
     minute by minute, ends with the table that one run over everything gives.
     """
-    return _stream_table(spark, root, [region], False, folder)
+    return _refreshed(spark, root, watermark_by_minute([region], shared=False), folder)
 
 
 def flood_risk_multi_region_stream(
     spark: SparkSession, root: str, regions: Sequence[str] = STREAM_REGIONS, folder: str | None = None
 ) -> DataFrame:
     """Several regions in one stream, sharing one watermark; otherwise as ``flood_risk_stream``."""
-    return _stream_table(spark, root, regions, True, folder)
+    return _refreshed(spark, root, watermark_by_minute(regions, shared=True), folder)
 
 
 def _training_rows(t: Tables) -> DataFrame:

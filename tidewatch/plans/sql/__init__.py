@@ -8,12 +8,14 @@ states only the exact part.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def load(name: str) -> str:
-    """The SQL text stating the result of job ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text stating the result of job ``name``; another file's name in braces stands for its text."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z]\w+)\}", lambda m: load(m[1]), text)
 
 
 def available() -> list[str]:

@@ -2,33 +2,28 @@
 
 Envelopes are copied byte for byte, broken payloads included, so every later
 job can be re-run from the landed table. A message is identified by
-(msg_partition, msg_offset); copies of one message land once. State is bounded
-by the time a message was received here, not by its broker time: a lagging
-topic partition or a backfill is never late and lands completely.
+(msg_partition, msg_offset); copies of one message land once, however late they
+come, and a lagging topic partition or a backfill lands completely.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.streaming.common import run
+from tidewatch.schemas import ENVELOPE
+from tidewatch.streaming.common import run, write_epoch
+from tidewatch.streaming.offsets import each_once
 
-MESSAGE_KEY = ["msg_partition", "msg_offset"]
 
-
-def distinct_envelopes(envelopes: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
-    """Drop rows repeating a (msg_partition, msg_offset) received within the last ``dedup_delay``."""
-    received = envelopes.withColumn("_received", F.current_timestamp()).withWatermark("_received", dedup_delay)
-    return received.dropDuplicatesWithinWatermark(MESSAGE_KEY).drop("_received")
-
-
-def land(envelopes: DataFrame, landed_path: str, checkpoint: str, dedup_delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
-    """Append each new message once to the landed Parquet table (file sink, exactly once).
+def land(envelopes: DataFrame, landed_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each new message once to the landed Parquet table, in a folder per micro-batch.
 
     The intake cap is set on the source (``maxOffsetsPerTrigger`` for Kafka,
-    ``maxFilesPerTrigger`` for files); it changes batch count, never rows.
+    ``rows_per_batch`` for files); it changes batch count, never rows.
     """
-    rows = distinct_envelopes(envelopes, dedup_delay).select("msg_partition", "msg_offset", "msg_time", "topic", "payload")
-    return run(rows, checkpoint, sink_path=landed_path, available_now=available_now)
+
+    def write(new: DataFrame, epoch: int) -> None:
+        write_epoch(new.select(*ENVELOPE.names), landed_path, epoch)
+
+    return run(envelopes, checkpoint, each_once(envelopes.sparkSession, f"{checkpoint}/received", write), available_now=available_now)

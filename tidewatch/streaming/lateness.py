@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.functions.time import event_time, lateness_seconds
-from tidewatch.operators.lateness import approx_profile
-from tidewatch.streaming.common import run
-from tidewatch.streaming.landing import distinct_envelopes
+from tidewatch.operators.lateness import PROFILE, profile_of_counts
+from tidewatch.streaming.common import Versions, run
+from tidewatch.streaming.offsets import each_once
 
 _TIME_ONLY = StructType([StructField("timestamp", StringType()), StructField("_corrupt", StringType())])
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
@@ -30,16 +30,19 @@ def message_lateness(envelopes: DataFrame) -> DataFrame:
     return rows.select(lateness_seconds("msg_time", "event_time").alias("lateness"))
 
 
-def lateness_profile_stream(
-    envelopes: DataFrame, summary_path: str, checkpoint: str, accuracy: int = 50_000, dedup_delay: str = "7 days", available_now: bool = True
-) -> StreamingQuery:
-    """Keep one running row of p50 / p95 / p99 / p99.9 since the query started (complete mode).
+def lateness_profile_stream(envelopes: DataFrame, summary_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep one running row of p50 / p95 / p99 / p99.9 since the query started.
 
-    The summary table is replaced after every batch.
+    Between batches only a count per second of lateness is kept. The summary table
+    is replaced after every batch.
     """
-    profile = approx_profile(message_lateness(distinct_envelopes(envelopes, dedup_delay)), accuracy)
+    spark = envelopes.sparkSession
+    counts = Versions(spark, f"{checkpoint}/lateness", "lateness long, n long")
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(summary_path)
+    def write(new: DataFrame, epoch: int) -> None:
+        added = message_lateness(new).groupBy("lateness").agg(F.count(F.lit(1)).alias("n"))
+        counts.write(counts.before(epoch).union(added).groupBy("lateness").agg(F.sum("n").alias("n")), epoch)
+        profile = profile_of_counts(counts.before(epoch + 1)).select(*[name for _, name in PROFILE])
+        profile.coalesce(1).write.mode("overwrite").parquet(summary_path)
 
-    return run(profile, checkpoint, write, output_mode="complete", available_now=available_now)
+    return run(envelopes, checkpoint, each_once(spark, f"{checkpoint}/received", write), available_now=available_now)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators.validation import validate
 from tidewatch.streaming.common import run, write_epoch
-from tidewatch.streaming.landing import distinct_envelopes
+from tidewatch.streaming.offsets import each_once
 
 
 def quarantine_stream(envelopes: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -18,22 +18,20 @@ def quarantine_stream(envelopes: DataFrame, quarantine_path: str, checkpoint: st
     return run(validate(envelopes).where("NOT is_valid"), checkpoint, sink_path=quarantine_path, available_now=available_now)
 
 
-def validate_stream(
-    envelopes: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, dedup_delay: str = "7 days", available_now: bool = True
-) -> StreamingQuery:
+def validate_stream(envelopes: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Split each micro-batch into typed valid readings and rejected messages with raw payload and reasons.
 
     Both tables are written per epoch, so a replayed batch replaces its own
-    earlier attempt: no loss and no duplicates across restarts.
+    earlier attempt: no loss and no duplicates across restarts. Copies of earlier
+    messages are left out.
     """
-    checked = validate(distinct_envelopes(envelopes, dedup_delay))
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+    def write(new: DataFrame, epoch: int) -> None:
+        checked = validate(new).persist()
         try:
-            write_epoch(batch.where("is_valid").drop("payload"), valid_path, epoch)
-            write_epoch(batch.where("NOT is_valid"), quarantine_path, epoch)
+            write_epoch(checked.where("is_valid").drop("payload"), valid_path, epoch)
+            write_epoch(checked.where("NOT is_valid"), quarantine_path, epoch)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
-    return run(checked, checkpoint, write, available_now=available_now)
+    return run(envelopes, checkpoint, each_once(envelopes.sparkSession, f"{checkpoint}/received", write), available_now=available_now)
