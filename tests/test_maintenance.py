@@ -12,6 +12,7 @@ from tidewatch.plans import metrics
 from tidewatch.plans.common import Tables
 from tidewatch.schemas import V1_COLUMNS
 from tidewatch.sources import avro
+from tidewatch.sources.keyed import upsert
 from test_validation import GOOD, messages, with_
 
 
@@ -88,3 +89,10 @@ def test_changed_avro_rows_are_noticed(spark, data_root, scratch):
     avro.export(changed, f"{scratch}/avro", f"{scratch}/rejects")
     with pytest.raises(RuntimeError):
         avro.verify(spark, readings, f"{scratch}/avro")
+
+
+def test_upserts_keep_rows_without_a_region(spark, scratch):
+    for rows in ([(None, "a", 1), ("x", "a", 2)], [(None, "b", 3)], [(None, "a", 4), ("y", None, 5)]):
+        upsert(spark, spark.createDataFrame(rows, "region string, hour string, n int"), f"{scratch}/t", ["region", "hour"], ["region"])
+    found = spark.read.schema("hour string, n int, region string").parquet(f"{scratch}/t").select("region", "hour", "n")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, "a", 4), (None, "b", 3), ("x", "a", 2), ("y", None, 5)], key=str)

@@ -16,6 +16,7 @@ from tidewatch.functions.time import hour_label, hour_of_text, time_label
 from tidewatch.operators import model as md
 from tidewatch.operators import rainfall as rn
 from tidewatch.operators import readings as rd
+from tidewatch.operators.classifier import read_saved, score_windows
 from tidewatch.operators.metrics import compact_updates
 from tidewatch.operators.windows import to_metrics, window_means, with_window
 from tidewatch.plans.common import Tables
@@ -24,7 +25,8 @@ from tidewatch.schemas import METRICS_V1, V1_COLUMNS, V1_KEY, V1_LAYOUT, V1_STOR
 from tidewatch.session import work_path
 from tidewatch.sources.keyed import read_keyed, table_exists, upsert, write_keyed
 from tidewatch.sources.tables import stream_table
-from tidewatch.streaming.common import drain
+from tidewatch.streaming.common import drain, read_epochs
+from tidewatch.streaming.rainfall import RESCORED, rescoring_stream
 from tidewatch.streaming.refresh import Rule, everything, own_limits, refresh_stream, watermark_by_minute
 
 # A v1 table that tells windows written live from those added by a repair.
@@ -77,6 +79,17 @@ def rescore_metrics_with_rainfall(spark: SparkSession, root: str, table_path: st
     return rescored.select(*V1_KEY, "avg_temperature", "avg_humidity", "avg_pressure", "rainfall", "flood_risk", "changed")
 
 
+def stream_rainfall_rescoring(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stream rainfall reports over the stored windows; each report rescores those of its region and hour."""
+    folder = folder or work_path(spark, "rainfall_rescoring")
+    table, log = f"{folder}/metrics_v1", f"{folder}/rescored"
+    if not table_exists(spark, table):
+        write_keyed(stored(compact_updates(Tables(spark, root).metric_updates)), table, V1_LAYOUT)
+    drain(rescoring_stream(spark, stream_table(spark, root, "rainfall_hourly"), table, log, f"{folder}/checkpoint"))
+    rescored = spark.createDataFrame([], RESCORED)
+    return read_epochs(rescored, log).select(*rescored.columns)
+
+
 def _complete_readings(t: Tables) -> DataFrame:
     """Readings with every field present, a valid event time and a mapped region."""
     r = t.sensor_readings
@@ -212,6 +225,15 @@ def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_with_own_classifier(spark: SparkSession, root: str, model: str, table_path: str | None = None) -> DataFrame:
+    """Score the latest window metrics with the classifier saved at ``model`` and upsert them into the v1 table."""
+    t = Tables(spark, root)
+    windows = rn.attach_rainfall(compact_updates(t.metric_updates).drop("flood_risk"), t.rainfall_hourly)
+    scored = score_windows(windows, read_saved(spark, model))
+    upsert(spark, stored(scored), table_path or work_path(spark, "metrics_v1"), V1_KEY, V1_LAYOUT)
+    return scored.select(*V1_KEY, "avg_temperature", "avg_humidity", "avg_pressure", "rainfall", "flood_risk")
+
+
 def forecast_floods(spark: SparkSession, root: str, first_hour: str = FORECAST_FROM, hours: int = 24) -> DataFrame:
     """Probability of flooding three hours ahead for each region and hour of the day from ``first_hour`` on.
 

@@ -13,6 +13,7 @@ from tidewatch.plans.common import Tables
 from tidewatch.session import work_path
 from tidewatch.sources.tables import stream_table
 from tidewatch.streaming.common import drain
+from tidewatch.streaming.lateness import SUMMARY, summary_stream
 from tidewatch.streaming.lateness import lateness_profile_stream as start_lateness_stream
 
 
@@ -26,6 +27,20 @@ def lateness_profile_daily(spark: SparkSession, root: str) -> DataFrame:
     return lt.exact_profile(lt.with_lateness(Tables(spark, root).sensor_readings))
 
 
+def lateness_from_summaries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Exact lateness percentiles per zone and day of arrival, answered from hourly summaries alone.
+
+    Readings that came since the last call with the same ``folder`` are summarised
+    first; earlier ones are not read again.
+    """
+    zones = Tables(spark, root).region_zones
+    folder = folder or work_path(spark, "lateness_summaries")
+    drain(summary_stream(stream_table(spark, root, "sensor_readings"), f"{folder}/summaries", f"{folder}/checkpoint"))
+    summaries = rd.routed(spark.read.schema(SUMMARY).parquet(f"{folder}/summaries"), zones, "zone")
+    counts = summaries.groupBy("zone", F.to_date("hour").alias("day"), "lateness").agg(F.sum("n").alias("n"))
+    return lt.profile_of_counts(counts, "zone", "day")
+
+
 def lateness_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Exact lateness percentiles per mapped region: each region's stream has its own watermark."""
     t = Tables(spark, root)

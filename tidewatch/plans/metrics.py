@@ -19,7 +19,7 @@ from tidewatch.session import work_path
 from tidewatch.sources.keyed import read_keyed, table_exists, upsert, write_keyed, writers
 from tidewatch.sources.tables import stream_table
 from tidewatch.streaming.common import drain, read_epochs
-from tidewatch.streaming.metrics import alert_stream, upsert_stream
+from tidewatch.streaming.metrics import alert_stream, deliver_stream, upsert_stream
 
 # The migrated history is sparse (a few windows per region and day), so it is
 # laid out by region and month; a folder per (region, hour) would hold one or
@@ -81,6 +81,21 @@ def stream_upsert_metric_updates(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*V1_COLUMNS)
 
 
+def deliver_metrics_to_keyed_store(
+    spark: SparkSession, root: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Stream changed windows into a store that replaces rows by key, and return all that it received.
+
+    ``file_format`` and ``options`` name the store, such as a database connector's.
+    By default a Parquet folder takes its place and keeps every row sent.
+    """
+    Tables(spark, root)
+    options = options or {"path": work_path(spark, "delivered_metrics")}
+    updates = stream_table(spark, root, "metric_updates")
+    drain(deliver_stream(updates, work_path(spark, "checkpoints", "deliver_metrics"), file_format, options))
+    return spark.read.format(file_format).options(**options).load().select("batch_id", *V1_COLUMNS)
+
+
 def region_metrics_lookup(spark: SparkSession, root: str, region: str = LOOKUP_REGION) -> DataFrame:
     """One region's stored metrics, newest first (the filter reaches the Parquet scan)."""
     rows = Tables(spark, root).sensor_metrics.where(F.col("region") == region)

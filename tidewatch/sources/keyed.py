@@ -9,6 +9,8 @@ keys touch, after merging them with the rows already there.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,16 +77,28 @@ def write_keyed(
 
 
 def in_range(stored: DataFrame, new_rows: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    """``stored`` between the first and last value that ``new_rows`` has of each partition column.
+    """``stored`` between the first and last value that ``new_rows`` has of each partition column, and at NULL if it has that.
 
     The ends become literals in the plan, so folders outside are not read.
     """
-    ends = new_rows.agg(*[f(c) for c in partition_cols for f in (F.min, F.max)]).first()
-    for c, low, high in zip(partition_cols, ends[::2], ends[1::2]):
-        stored = stored.where(F.col(c).between(low, high))
+    ends = new_rows.agg(*[f(c) for c in partition_cols for f in (F.min, F.max, lambda c: F.count_if(F.col(c).isNull()))]).first()
+    for c, low, high, nulls in zip(partition_cols, ends[::3], ends[1::3], ends[2::3]):
+        inside = F.col(c).between(low, high)
+        stored = stored.where(inside | F.col(c).isNull() if nulls else inside)
     return stored
 
 
+def matched(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``columns`` where NULL equals NULL."""
+    others = others.select(*[F.col(c).alias(f"_of_{c}") for c in columns])
+    return rows.join(others, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in columns]), how)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def upsert(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -102,7 +116,8 @@ def upsert(
     replaying older writes cannot roll a key back. Only partitions holding a
     new key are read and rewritten; rows of other keys there are kept. The
     merged partitions are staged to the checkpoint folder first, which cuts
-    the lineage back to the files being replaced. Upserting the same rows
+    the lineage back to the files being replaced; the copy there goes once they
+    are written. Upserting the same rows
     twice leaves the table unchanged.
     """
     keys, partition_cols = list(keys), list(partition_cols)
@@ -121,14 +136,15 @@ def upsert(
         stored = read_keyed(spark, path, new_rows.schema, file_format, options).select(*columns)
         stored = in_range(stored, new_rows, partition_cols)
         touched = new_rows.select(*partition_cols).distinct()
-        stored_touched = stored.join(touched, partition_cols, "left_semi")
+        stored_touched = matched(stored, touched, partition_cols, "left_semi")
         if version:
             merged = latest_per_key(stored_touched.unionByName(new_rows), keys, version)
         else:
-            kept = stored_touched.join(new_rows.select(*keys), keys, "left_anti")
+            kept = matched(stored_touched, new_rows, keys, "left_anti")
             merged = kept.unionByName(new_rows)
         staged = work_path(spark, "staging")
         merged.write.parquet(staged)
     finally:
         new_rows.unpersist()
     write_keyed(spark.read.schema(merged.schema).parquet(staged), path, partition_cols, file_format, options)
+    _delete(spark, staged)

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.functions.time import event_time, lateness_seconds
-from tidewatch.operators.lateness import PROFILE, profile_of_counts
-from tidewatch.streaming.common import Versions, run
+from tidewatch.operators.lateness import PROFILE, profile_of_counts, with_lateness
+from tidewatch.streaming.common import Versions, run, write_epoch
 from tidewatch.streaming.offsets import each_once
 
+SUMMARY = "region string, hour timestamp, lateness long, n long"
 _TIME_ONLY = StructType([StructField("timestamp", StringType()), StructField("_corrupt", StringType())])
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -30,6 +31,21 @@ def message_lateness(envelopes: DataFrame) -> DataFrame:
     return rows.select(lateness_seconds("msg_time", "event_time").alias("lateness"))
 
 
+def summary_stream(readings: DataFrame, summary_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append hourly lateness summaries: how many readings of a region arrived how many seconds late.
+
+    Lateness spreads over a few thousand seconds at most, so a summary stays small
+    however many readings it covers, and summaries add up for any span and area.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        late = with_lateness(batch).where("region IS NOT NULL")
+        counts = late.groupBy("region", F.date_trunc("hour", "arrival_time").alias("hour"), "lateness").agg(F.count(F.lit(1)).alias("n"))
+        write_epoch(counts, summary_path, epoch)
+
+    return run(readings, checkpoint, write, available_now=available_now)
+
+
 def lateness_profile_stream(envelopes: DataFrame, summary_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep one running row of p50 / p95 / p99 / p99.9 since the query started.
 
