@@ -32,7 +32,7 @@ from tidewatch.llm.common import stored
 SEQUENCE_LENGTH = 2048
 END_ID = 1
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
 #: Documents whose ids are held together.
 ROWS_AT_ONCE = 1000
 #: How the vocabulary splits lower-case text: contractions, letters, single digits, other signs.
