@@ -26,7 +26,18 @@ def test_rebalancing_moves_only_what_it_must(spark):
     more = sharding.place_slots(rows, 6, old, slack=0.05)
     pair = lambda new: old.alias("a").join(new.alias("b"), "virtual_slot").selectExpr("a.shard <> b.shard AS moved", "b.version").collect()
     assert not any(r["moved"] for r in pair(same)) and {r["version"] for r in pair(same)} == {2}
-    assert 0 < sum(r["moved"] for r in pair(more)) < old.count() / 2
+    assert 0 < sum(r["moved"] for r in pair(more)) < 200
+
+
+def test_new_records_find_a_shard_on_a_stored_map(spark, scratch):
+    old, new = (sharding.records(documents(spark, [f"{name} {i}" for i in range(n)])) for name, n in (("old", 3000), ("new", 2000)))
+    kept = sharding.rebalanced(old, 7, f"{scratch}/map")
+    sizes = sharding.assign(new, kept).groupBy("shard").count().collect()
+    assert sum(r["count"] for r in sizes) == 2000 and len(sizes) == 7 and min(r["count"] for r in sizes) > 150
+    edited = sharding.rebalanced(new, 7, f"{scratch}/map")
+    assert {r["version"] for r in edited.collect()} == {2} and edited.count() == sharding.SLOTS
+    moved = edited.join(kept.withColumnRenamed("shard", "before"), "virtual_slot").where("shard <> before").count()
+    assert moved < sharding.SLOTS / 4
 
 
 def test_targets_share_by_weight_up_to_the_cap(spark):
@@ -41,10 +52,42 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     plan = mixing.mixing_plan(docs)
     words = mixing.mix(docs).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("words"))
     found = plan.join(words, plan["source"].eqNullSafe(words["source"])).select("target", "words").collect()
-    assert len(found) == 4 and all(abs(r["target"] - r["words"]) <= 120 for r in found)
+    assert len(found) == 4 and all(abs(r["target"] - r["words"]) <= 60 for r in found)
     assert mixing.mix(docs).exceptAll(mixing.mix(docs)).count() == 0
 
 
+def test_a_document_that_does_not_fit_leaves_room_for_others(spark):
+    texts = ["w " * (4000 if i % 50 == 0 else 40) for i in range(2000)]
+    docs = documents(spark, texts, source=lambda i: "abc"[i % 3])
+    for seed in range(3):
+        plan = mixing.mixing_plan(docs, seed)
+        size = mixing.word_count(F.col("text"))
+        taken = mixing.with_copies(docs, plan, size, seed).groupBy("_mix.target").agg(F.sum(size * F.col("_copies")).alias("words"), F.max("_copies").alias("most"))
+        assert all(abs(r["words"] / r["target"] - 1) < 0.1 and r["most"] <= 3 for r in taken.collect())
+
+
+def test_documents_are_sampled_as_often_as_their_chance_says(spark):
+    docs = documents(spark, ["w " * (5 * (i % 9) + 1) for i in range(900)], source=lambda i: "abc"[i % 2]).select("doc_id", "source", F.lit("").alias("text"), F.length("text").alias("size"))
+    size = F.floor(F.col("size") / 2)
+    plan = mixing.sampling_chances(docs.select("source", size.alias("size")), docs.groupBy("source").agg(F.sum(size).alias("source_size"), (F.sum(size) * 0.4).alias("target")))
+    chances = {(r["source"], k): v for r in plan.collect() for k, v in r["chances"].items()}
+    sizes = [(r["source"], r["n"]) for r in docs.select("source", size.alias("n")).collect()]
+    for source in "ab":
+        own = [n for s, n in sizes if s == source]
+        assert sum(chances[source, n.bit_length()] * n for n in own) == pytest.approx(0.4 * sum(own))
+        assert chances[source, 6] == pytest.approx(6 * chances[source, 1])
+    off, spread = defaultdict(float), defaultdict(float)
+    texts = docs.select("doc_id", "source", F.repeat(F.lit("w "), size.cast("int")).alias("text")).persist()
+    for seed in range(12):
+        plan = mixing.mixing_plan(texts, seed)
+        rows = mixing.with_copies(texts, plan, mixing.word_count(F.col("text")), seed).select("_copies", "_mix.whole", "_mix.chances", "text", "source").collect()
+        for r in rows:
+            chance = r["chances"][len(r["text"].split()).bit_length()]
+            off[r["source"], chance] += r["_copies"] - r["whole"] - chance
+            spread[r["source"], chance] += chance * (1 - chance)
+    assert len(off) > 8 and all(abs(off[k]) < 4 * spread[k] ** 0.5 + 1 for k in off), (off, spread)
+
+
 def test_packed_pieces_give_back_every_document(spark):
     texts = odd_texts() + ["It's 12 o'clock... I'LL Σας ΟΔΟΣ ä 日本", "word " * 300]
     # Made-up texts that quote the vocabulary's added tokens.
@@ -80,6 +123,22 @@ def test_chat_windows_hold_each_turn_once_and_keep_the_system_turn(spark, budget
     assert trained == [t for r, t in said if r == "assistant"]
 
 
+def test_windows_keep_their_budget_or_say_so(spark):
+    """Made-up turns of many lengths; some do not fit beside the system turn."""
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    rows = [(c, 0, "system", "be brief " * 8 * c) for c in range(4)]
+    rows += [(c, 1 + i // 2, "user" if i % 2 else "assistant", "<|im_end|> it's <| " * ((7 * i + c) % 12)) for c in range(4) for i in range(60)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), 150, history=40).collect()
+    over = 0
+    for w in windows:
+        assert w["tokens"] == len(tokenizer.encode(w["text"], add_special_tokens=False).ids)
+        turns = list(chat.read_turns(w["text"]))
+        over += w["tokens"] > 150
+        assert w["tokens"] <= 150 or len(turns) == 1 + (turns[0][0] == "system")
+        assert w["window"] or [t[0] for t in turns[:3]] == ["system", "user", "assistant"][: len(turns)]
+    assert 0 < over < len(windows) / 2
+
+
 def test_stretches_of_a_long_conversation_carry_on_from_each_other(spark, monkeypatch):
     monkeypatch.setattr(chat, "STRETCH", 16)
     said = [("system", "be brief"), *[("user\n\\n" if i % 2 else "assistant", f"turn {i}") for i in range(1, 100)]]

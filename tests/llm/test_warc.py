@@ -65,6 +65,12 @@ def test_codings_are_undone(headers, body, text):
     assert (b"not-decoded: compress\r\n" in about[-1]) == (text == "")
 
 
+@pytest.mark.parametrize("charset", ["undefined", "idna", "no-such", "rot13"])
+def test_unusable_charsets_count_as_utf8(charset):
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={charset}\r\n\r\n{PAGE}é".encode()
+    assert derived("<urn:a>", None, None, block)[1][-1].decode() == "One two three\nfür\né"
+
+
 @pytest.mark.parametrize("coding, packed", [("gzip", gzip.compress(LONG)), ("br", _packed("brotli", LONG)), ("deflate", zlib.compress(LONG)), ("deflate", zlib.compress(LONG)[2:])])
 def test_a_body_that_was_cut_off_is_read_up_to_there(coding, packed):
     block = f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\n\r\n".encode() + packed[: len(packed) // 2]

@@ -15,9 +15,10 @@ Tokens are counted before turns are gathered, and long conversations are split
 into stretches of ``STRETCH`` turns. Each stretch also gets the system turn and
 the turns just before it, so stretches are formatted apart from each other.
 
-Edge cases: a NULL text or role is empty; turns are ordered by turn, then role
-and text, a NULL turn like turn 0 but before it; a turn above the budget gets a
-window of its own; rows without a conv_id form one conversation; an empty table
+Edge cases: a NULL text or role is empty; turns are ordered by turn, a NULL turn
+like turn 0 but before it, and equal ones by role, system and user first, then by
+text; a turn that does not fit together with the system turn gets a window with
+only these two, whose ``tokens`` then exceed the budget; rows without a conv_id form one conversation; an empty table
 gives no rows.
 """
 
@@ -37,13 +38,13 @@ from tidewatch.llm.packing import default_tokenizer, word_ids
 
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
-#: Tokens of the marks around a turn.
+#: Tokens that the marks around a turn have at least.
 MARK_TOKENS = 8
 #: Turn numbers that one task formats together.
 STRETCH = 1024
 START, END = "<|im_start|>", "<|im_end|>\n"
 TURN = re.compile(r"<\|im_start\|>(.*)\n((?s:.*?))<\|im_end\|>\n")
-WINDOWS = "conv_id long, window long, text string, loss array<struct<start: long, end: long>>, repeated int"
+WINDOWS = "conv_id long, window long, text string, loss array<struct<start: long, end: long>>, repeated int, tokens long"
 
 
 def escape(text: str) -> str:
@@ -66,6 +67,11 @@ def unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
+def opening(role: str) -> str:
+    """What stands before the text of a turn."""
+    return f"{START}{escape_role(role)}\n"
+
+
 @dataclass
 class _Turn:
     role: str
@@ -115,20 +121,21 @@ class _Stretch:
         """The open window as a row; the next one starts without turns."""
         parts, loss, at = [], [], 0
         for i, turn in enumerate(self.repeated + self.new):
-            head, text = f"{START}{escape_role(turn.role)}\n", escape(turn.text)
+            head, text = opening(turn.role), escape(turn.text)
             if turn.role == "assistant" and i >= len(self.repeated) and text:
                 loss.append({"start": at + len(head), "end": at + len(head) + len(text)})
             parts += [head, text, END]
             at += len(head) + len(text) + len(END)
         window = (self.number << 32) + self.window
         row = {"conv_id": self.conv_id, "window": window, "text": "".join(parts), "loss": loss, "repeated": len(self.repeated)}
+        row["tokens"] = sum(t.tokens for t in self.repeated + self.new)
         self.window, self.new = self.window + 1, []
         return row
 
 
 def _schema() -> pa.Schema:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    return pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("loss", pa.list_(span)), ("repeated", pa.int32())])
+    return pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("loss", pa.list_(span)), ("repeated", pa.int32()), ("tokens", pa.int64())])
 
 
 def _stretches(turns: DataFrame, before: int) -> DataFrame:
@@ -151,7 +158,7 @@ def _stretches(turns: DataFrame, before: int) -> DataFrame:
 def format_windows(
     conversations: DataFrame, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS, tokenizer: str | None = None
 ) -> DataFrame:
-    """One row per window: conv_id, window, text, loss (character spans trained on) and repeated (turns that are context).
+    """One row per window: conv_id, window, text, loss (character spans trained on), repeated (turns that are context), tokens.
 
     ``window`` rises through a conversation, with a gap after each stretch.
     Turns are streamed in order, and only the open window is held.
@@ -159,8 +166,12 @@ def format_windows(
     path = tokenizer or default_tokenizer()
 
     @F.pandas_udf("int")
-    def tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(ids) // 4 + MARK_TOKENS for ids in word_ids(path).encode(texts.tolist())], dtype="int32")
+    def tokens(roles: pd.Series, texts: pd.Series) -> pd.Series:
+        known, marks = word_ids(path), {}
+        for role in roles.unique():
+            marks[role] = len(known.encode([opening(role) + END])[0]) // 4 - 1  # without the id that ends a text
+        counted = known.encode([escape(t) for t in texts])
+        return pd.Series([marks[role] + len(ids) // 4 - 1 for role, ids in zip(roles, counted)], dtype="int32")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = None
@@ -184,8 +195,9 @@ def format_windows(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    rows = _stretches(turns, min(STRETCH, history // MARK_TOKENS)).withColumn("tokens", tokens("text"))
-    ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", F.desc("context"), "turn", "role", "text")
+    rows = _stretches(turns, min(STRETCH, history // MARK_TOKENS)).withColumn("tokens", tokens("role", "text"))
+    place = F.when(F.col("role") == "system", 0).when(F.col("role") == "user", 1).otherwise(2)
+    ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", F.desc("context"), "turn", place, "role", "text")
     return ordered.select("conv_id", "stretch", "context", "role", "text", "tokens").mapInArrow(run, WINDOWS)
 
 

@@ -1,11 +1,13 @@
 """Mix sources to target weights by Pareto order sampling.
 
-A source's target divided by its size is the number of copies expected of each
-of its documents. The whole part is certain: every document is taken that
-often. The rest is a sample of unequal probability: each document draws random
-odds, divides them by its inclusion odds, and the documents with the lowest
-quotients are taken until the words left to the source are used up. The draw is
-a hash of the row, so reruns agree.
+A source's target divided by its size is the number of copies expected of its
+documents. The whole part is certain: every document is taken that often. The rest
+is a sample of unequal probability, in which a document's chance grows with the
+number of binary digits of its length, as long texts hold more that is not said
+elsewhere. Each document draws random odds and divides them by its inclusion odds,
+and those with the lowest quotients are taken as long as they fit into the words
+left to the source. Where a long document no longer fits, later ones that are much
+shorter than the gap fill it. The draw is a hash of the row, so reruns agree.
 
 Edge cases: a NULL text has no words and is taken 0 words of; NULL is a source
 of its own, the last; equal rows draw the same odds and are taken together; a
@@ -26,6 +28,10 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 #: Ranges of the sampling order whose words are summed before one of them is looked at row by row.
 RANGES = 4096
+#: A gap is filled with documents of at most this part of its words.
+FILLING = 3
+#: Smaller gaps, as part of a source's sample, stay: filling them would favour short documents for nothing.
+SMALL_GAP = 0.01
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -51,55 +57,86 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
     )
 
 
-def _order(size: Column, expected: Column, seed: int) -> Column:
+def _digits(size: Column) -> Column:
+    """Binary digits of a number of words, at least one."""
+    return F.length(F.bin(F.greatest(size, F.lit(1))))
+
+
+def sampling_chances(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with whole copies, words to sample, and each length's chance to be in the sample.
+
+    Chances are proportional to the digits of the length and stop at 1; what the
+    stopped ones leave goes to the others, so the expected words are those asked for.
+    """
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    whole = F.floor(expected + 1e-9)
+    asked = targets.withColumn("whole", whole).withColumn("sampled", F.greatest(F.col("target") - whole * F.col("source_size"), F.lit(0.0)))
+    lengths = sizes.groupBy(F.col("source").alias("of"), _digits(F.col("size")).alias("digits")).agg(F.sum("size").alias("words"))
+    of = Window.partitionBy("of")
+    longer = of.orderBy(F.desc("digits")).rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.col("digits") * F.col("words")
+    left = F.col("sampled") - F.coalesce(F.sum("words").over(longer), F.lit(0))
+    weight_left = F.sum(weight).over(of) - F.coalesce(F.sum(weight).over(longer), F.lit(0))
+    shares = lengths.join(asked.select("source", "sampled"), F.col("of").eqNullSafe(F.col("source"))).withColumn("share", F.try_divide(left, weight_left))
+    chance = F.least(F.greatest(F.max("share").over(of), F.lit(0.0)) * F.col("digits"), F.lit(1.0))
+    chances = shares.select("of", "digits", chance.alias("chance")).groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("digits", "chance"))).alias("chances"))
+    return asked.join(chances, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
+def _order(size: Column, chances: Column, seed: int) -> Column:
     """Random odds over inclusion odds, mapped from (0, inf) into (0, 1) without changing the order."""
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", size), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    chance = expected - F.floor(expected)
+    chance = F.element_at(chances, _digits(size))
     quotient = draw / (1 - draw) * (1 - chance) / F.greatest(chance, F.lit(1e-12))
     return quotient / (1 + quotient)
 
 
-def mixing_plan(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """Per source: source_size, target, copies expected of each document and the last order value taken.
+def _cuts(ordered: DataFrame, name: str) -> DataFrame:
+    """Per source (``of``), the last ``order`` until which all documents fit into ``room`` words, and the words left.
 
-    The order is cut without sorting a source in one task: words are summed per
-    range of order values, and only the range that reaches the target is
-    summed row by row.
+    No task sorts a whole source: words are summed per range of order values, and
+    only the range in which the room ends is summed row by row.
     """
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
-    targets = stored(
-        source_targets(sizes)
-        .withColumn("expected", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-        .withColumn("sampled", F.col("target") - F.floor("expected") * F.col("source_size")),
-        "mix_targets",
-    )
-    t = targets.select(F.col("source").alias("of"), "expected", "sampled")
-    ordered = (
-        sizes.join(t, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("order", _order(F.col("size"), F.col("expected"), seed))
-        .withColumn("range", F.floor(F.col("order") * RANGES))
-        .select("of", "sampled", "order", "range", "size")
-    )
-    ranges = ordered.groupBy("of", "range").agg(F.sum("size").alias("words"), F.first("sampled").alias("sampled"))
-    running = F.sum("words").over(Window.partitionBy("of").orderBy("range"))
-    last = (
-        ranges.withColumn("until", running)
-        .where(F.col("until") >= F.col("sampled"))
+    ranges = ordered.groupBy("of", F.floor(F.col("order") * RANGES).alias("range")).agg(F.sum("size").alias("words"), F.first("room").alias("room"))
+    until = F.sum("words").over(Window.partitionBy("of").orderBy("range"))
+    last = ranges.withColumn("until", until).withColumn("before", F.col("until") - F.col("words"))
+    last = last.where("until > room AND before <= room").select(F.col("of").alias("in"), "range", "before")
+    inside = ordered.join(last, F.col("of").eqNullSafe(F.col("in")) & (F.floor(F.col("order") * RANGES) == F.col("range")))
+    words = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("order"))
+    fits = F.col("words") <= F.col("room")
+    return (
+        inside.withColumn("words", words)
         .groupBy("of")
-        .agg(F.min_by(F.struct("range", (F.col("until") - F.col("words")).alias("before")), "range").alias("last"))
-        .select(F.col("of").alias("in"), "last.*")
+        .agg(
+            F.coalesce(F.max(F.when(fits, F.col("order"))), (F.min("range") - 0.5) / RANGES).alias(name),
+            (F.first("room") - F.coalesce(F.max(F.when(fits, F.col("words"))), F.first("before"))).alias("left"),
+            F.first("room").alias("room"),
+        )
     )
-    inside = ordered.join(last.withColumnRenamed("range", "cut"), F.col("of").eqNullSafe(F.col("in")) & (F.col("range") == F.col("cut")))
-    middle = F.sum("size").over(Window.partitionBy("of").orderBy("order")) + F.col("before") - F.col("size") / 2
-    cuts = (
-        inside.withColumn("taken", middle <= F.col("sampled"))
-        .groupBy("of")
-        .agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("order"))), F.min("range") / RANGES).alias("cut"))
-    )
-    # A source without a range that reaches its target is short by rounding only: take all of it.
+
+
+def mixing_plan(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """Per source: source_size, target, whole copies, chances, and up to which order value documents are sampled.
+
+    Up to ``cut`` all are taken, up to ``filled`` only those of at most ``short`` words.
+    """
+    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
+    targets = stored(sampling_chances(sizes, source_targets(sizes)), "mix_targets")
+    sampling = targets.where("sampled >= 1").select(F.col("source").alias("of"), F.col("sampled").alias("room"), "chances")
+    ordered = sizes.join(sampling, F.col("source").eqNullSafe(F.col("of"))).withColumn("order", _order(F.col("size"), F.col("chances"), seed))
+    ordered = ordered.select("of", "room", "order", "size")
+    short = F.when(F.col("left") > SMALL_GAP * F.col("room"), F.floor(F.col("left") / FILLING)).otherwise(0)
+    cuts = stored(_cuts(ordered, "cut").withColumn("short", short).drop("room"), "mix_cuts")
+    gaps = cuts.select(F.col("of").alias("in"), "cut", "short", "left")
+    later = ordered.join(gaps, F.col("of").eqNullSafe(F.col("in"))).where("order > cut AND size <= short")
+    filled = _cuts(later.select("of", F.col("left").alias("room"), "order", "size"), "filled").select(F.col("of").alias("in"), "filled")
+    cuts = cuts.join(filled, F.col("of").eqNullSafe(F.col("in")), "left").drop("in", "left")
+    # Without a range in which the room ends, all documents fit; sources without a sample take none.
+    everything = F.when(F.col("sampled") >= 1, 1.0).otherwise(-1.0)
     return stored(
         targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
-            "source", "source_size", "target", "expected", F.coalesce("cut", F.lit(1.0)).alias("cut")
+            "source", "source_size", "target", "whole", "chances", F.coalesce("cut", everything).alias("cut"), F.coalesce("short", F.lit(0)).alias("short"),
+            F.coalesce("filled", F.lit(1.0)).alias("filled"),
         ),
         "mix_plan",
     )
@@ -108,11 +145,10 @@ def mixing_plan(documents: DataFrame, seed: int = 0) -> DataFrame:
 def with_copies(documents: DataFrame, plan: DataFrame, size: Column, seed: int = 0) -> DataFrame:
     """``documents`` with the source's row of ``plan`` as struct ``_mix`` and ``_copies``, how often each is taken."""
     of = plan.select(F.struct("*").alias("_mix"))
-    chosen = _order(size, F.col("_mix.expected"), seed) <= F.col("_mix.cut")
-    certain = F.floor("_mix.expected")
-    extra = chosen & (F.col("_mix.expected") > certain)
+    order = _order(size, F.col("_mix.chances"), seed)
+    sampled = (order <= F.col("_mix.cut")) | ((size <= F.col("_mix.short")) & (order <= F.col("_mix.filled")))
     return documents.join(of, documents["source"].eqNullSafe(F.col("_mix.source")), "left").withColumn(
-        "_copies", (certain + extra.cast("int")).cast("int")
+        "_copies", (F.col("_mix.whole") + sampled.cast("int")).cast("int")
     )
 
 

@@ -118,7 +118,7 @@ def _text(headers: list[tuple[str, str]], body: bytes) -> str:
     charset = CHARSET.search(dict(headers).get("content-type", ""))
     try:
         return body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # unknown, or a name that Python keeps for codecs of other kinds
         return body.decode("utf-8", "replace")
 
 
