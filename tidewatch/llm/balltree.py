@@ -39,6 +39,8 @@ TOP = 50
 QUERY_CHARS = 1 << 20
 #: Documents of one tree and of a leaf.
 TREE, LEAF = 512, 16
+#: Documents searched by one task.
+TASK = 16_384
 #: Parts in which a query's candidates are ranked before they come together.
 PARTS = 64
 #: Added to each bound, far more than doubles can lose on the way.
@@ -161,7 +163,8 @@ def _best_of_tasks(held: DataFrame, asked: list[list[int]], weights: np.ndarray,
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["query", "doc_id", "score"])
 
-    return held.where("doc_id IS NOT NULL AND size(terms) > 0").mapInArrow(run, "query long, doc_id long, score long")
+    dealt = held.where("doc_id IS NOT NULL AND size(terms) > 0").repartition(documents // TASK + 1)  # their files are few and small
+    return dealt.mapInArrow(run, "query long, doc_id long, score long")
 
 
 def _blocks(queries: DataFrame) -> Iterator[list[tuple]]:
