@@ -134,6 +134,25 @@ def test_texts_without_letters_are_undetermined(spark, labels):
 
 
 def test_long_texts_are_counted_in_parts(monkeypatch):
-    whole = language._windows("abc def ghi")
-    monkeypatch.setattr(language, "PART", 1 << 30)
-    assert (language._windows("abc def ghi") == whole).all()
+    text = "abc def  ghi, Jkl! " * 7
+    whole = language._windows(text)
+    for size in (1, 2, 5, 16):
+        monkeypatch.setattr(language, "PART", size)
+        assert (language._windows(text) == whole).all()
+
+
+def test_every_label_is_learned_and_compared(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGES_AT_ONCE", 100)
+    names = ["".join(np.random.default_rng(i).choice(list("abcdefghijklmnopqrstuvwxyz"), 60)) for i in range(1001)]
+    docs = documents(spark, names, lang=lambda i: f"l{i}")
+    model = language.learn(docs)
+    found = docs.select("lang", language.identify(F.col("text"), model).alias("f")).where("lang = f.lang_pred AND f.score > 0.99")
+    assert len(model) == found.count() == 1001
+
+
+def test_an_edit_after_a_long_repeated_start_shows(spark):
+    draw = np.random.default_rng(9)
+    a, b = ("".join(draw.choice(list("abcdefgh"), 6000)) for _ in range(2))
+    for start in ("x" * 4200, "ab\n" * 3000, "to be, or " * 900):
+        one, other = (fuzzyhash.digest(start + end).split(":")[1] for end in (a, b))
+        assert sum(x != y for x, y in zip(one, other)) > 10 and len(one) <= fuzzyhash.MAX_SIGNS

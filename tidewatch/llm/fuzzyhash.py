@@ -8,8 +8,8 @@ size. Two fingerprints are compared by edit distance at a size both have, and
 have nothing in common otherwise.
 
 Edge cases: NULL counts as empty; empty texts equal each other and are unlike
-all others; a text of one repeated pattern keeps three of its equal signs, and
-what follows ``MAX_PIECES`` pieces counts as one piece.
+all others; a text of one repeated pattern keeps three of its equal signs. Where
+more than ``MAX_SIGNS`` remain, the block size is doubled until the whole text fits.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ WINDOW = 7
 #: Pieces aimed at: the block size is the smallest that gives about this many or fewer.
 AIM = 64
 MIN_BLOCK = 4
-MAX_PIECES = 256
+MAX_SIGNS = 256
 SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
@@ -44,7 +44,7 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 def _signs(data: bytes, ends: np.ndarray) -> str:
     """One sign for each piece, at most three equal ones in a row."""
-    ends = ends[: MAX_PIECES - 1].tolist()
+    ends = ends.tolist()
     if data and (not ends or ends[-1] < len(data)):
         ends.append(len(data))
     out = ""
@@ -61,14 +61,19 @@ def digest(text: str | None) -> str:
     block = MIN_BLOCK
     while block * AIM < len(data):
         block *= 2
-    found = []
+    cuts = []  # where a piece may end at this or a larger block size, with the hash there
     for i in range(0, len(data), 1 << 20):  # long texts in parts, each with the bytes before it
         begin = max(0, i - WINDOW + 1)
         rolled = _rolling(np.frombuffer(data, np.uint8, min(len(data), i + (1 << 20)) - begin, begin))[i - begin :]
-        ends = np.flatnonzero((rolled & np.uint32(block - 1)) == block - 1)
-        found.append(np.stack([ends + i + 1, rolled[ends] & np.uint32(block)]))
-    ends, double = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
-    return f"{block}:{_signs(data, ends)}:{_signs(data, ends[double > 0])}"
+        at = np.flatnonzero((rolled & np.uint32(block - 1)) == block - 1)
+        cuts.append(np.stack([at + i + 1, rolled[at]]))
+    ends, hashes = np.concatenate(cuts, axis=1) if cuts else np.zeros((2, 0), int)
+    pieces = lambda size: _signs(data, ends[hashes & (size - 1) == size - 1])
+    signs, larger = pieces(block), pieces(2 * block)
+    while len(signs) > MAX_SIGNS:
+        block *= 2
+        signs, larger = larger, pieces(2 * block)
+    return f"{block}:{signs}:{larger}"
 
 
 def fingerprint(text: Column) -> Column:

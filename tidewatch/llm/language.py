@@ -7,7 +7,8 @@ sum over its labelled texts, and a text gets the language whose prototype has
 the highest cosine.
 
 Learning counts windows per language in each task and adds up the profiles, so
-all labelled rows count and only one vector per language is gathered.
+all labelled rows count and only one vector of ``DIMENSIONS`` numbers per language is
+gathered, however many languages there are.
 
 Edge cases: a NULL text or one without letters is ``und`` with score 0; rows
 with a NULL label are not learned from; equal scores go to the label first in
@@ -31,8 +32,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 1024
 #: Letters share this many vectors: one for each of a to z, the rest for all other letters in turn.
 LETTERS = 128
-#: Languages a model can tell apart; with more labels than this the most frequent are learned.
-MAX_LANGUAGES = 1000
+#: Languages compared with a batch of texts at once.
+LANGUAGES_AT_ONCE = 256
 #: Characters counted at once; longer texts are counted in parts.
 PART = 1 << 20
 #: Windows whose vectors are held together.
@@ -56,14 +57,10 @@ def _letter_vectors() -> np.ndarray:
 
 def _windows(text: str) -> np.ndarray:
     """Codes of the three-letter windows of a text; any run of other characters is one gap, as are both ends."""
-    found = []
-    for i in range(0, len(text), PART):
-        part = f" {text[max(0, i - 2) : i + PART]} ".lower()
-        letters = _letter_classes()[np.frombuffer(part.encode("utf-32-le", "replace"), "<u4")]
-        letters = letters[(letters > 0) | np.r_[True, letters[:-1] > 0]].astype(np.int32)
-        codes = (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
-        found.append(codes)
-    return np.concatenate(found) if found else np.empty(0, np.int32)
+    parts = (text[i : i + PART].lower().encode("utf-32-le", "replace") for i in range(0, len(text), PART))
+    letters = np.concatenate([[0], *(_letter_classes()[np.frombuffer(part, "<u4")] for part in parts), [0]])
+    letters = letters[(letters > 0) | np.r_[True, letters[:-1] > 0]].astype(np.int32)
+    return (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
 
 
 def _vectors(codes: np.ndarray) -> np.ndarray:
@@ -113,9 +110,7 @@ def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
         .groupBy("lang", "i")
         .agg(F.sum("x").alias("x"), F.sum("n").alias("n"))
         .groupBy("lang")
-        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("i", "x"))).alias("profile"))
-        .orderBy(F.desc("n"), "lang")
-        .limit(MAX_LANGUAGES)
+        .agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("profile"))
         .select("lang", F.col("profile.x").alias("profile"))
     )
     vectors = {r["lang"]: np.array(r["profile"]) for r in added.collect()}
@@ -133,10 +128,14 @@ def identify(text: Column, model: dict[str, np.ndarray]) -> Column:
             vectors = profiles(texts.tolist())
             norms = np.linalg.norm(vectors, axis=1)
             known = (norms > 0) & bool(len(model))
-            cosines = vectors @ prototypes.T / np.maximum(norms, 1e-9)[:, None] if len(model) else np.zeros((len(texts), 1))
+            closest, best = np.full(len(texts), -1), np.full(len(texts), -np.inf)
+            for i in range(0, len(model), LANGUAGES_AT_ONCE):
+                cosines = vectors @ prototypes[i : i + LANGUAGES_AT_ONCE].T / np.maximum(norms, 1e-9)[:, None]
+                closer = cosines.max(1) > best
+                closest, best = np.where(closer, i + cosines.argmax(1), closest), np.where(closer, cosines.max(1), best)
             yield pd.DataFrame({
-                "lang_pred": names[np.where(known, cosines.argmax(1), -1)],
-                "score": np.where(known, cosines.max(1).clip(0, 1), 0.0).astype(float),
+                "lang_pred": names[np.where(known, closest, -1)],
+                "score": np.where(known, best.clip(0, 1), 0.0).astype(float),
             })
 
     # Marked so, a filter on the result is not moved below it, which would run it twice.

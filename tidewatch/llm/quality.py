@@ -30,8 +30,6 @@ MAX_REPEATED_PERCENT = 50
 #: Largest sum of both distances from the closest language that still counts as usual writing,
 #: chosen on labelled documents so that hardly a good one fails.
 MAX_DISTANCE = 0.38
-#: References kept, by number of documents.
-MAX_LANGUAGES = 100
 #: Character classes in the order they are taken out of a text; what remains is the last class.
 CLASSES = (r"[a-z]+", r"[\x20\x09-\x0D]+", r"[A-Z]+", r"\p{L}+", r"\p{N}+", r"[.,;:!?'\"()\-]+")
 #: Frequent function words of English, French, German and Spanish.
@@ -89,12 +87,12 @@ def _shares(counts: Column) -> Column:
 
 
 def references(measured: DataFrame) -> list[dict]:
-    """For each language the mean shares of character classes and common words, at most MAX_LANGUAGES of them."""
+    """For each language the mean shares of character classes and common words."""
     usable = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= MIN_WORDS))
     shares = usable.select("lang", _shares(F.col("classes")).alias("classes"), _shares(F.col("common")).alias("common"))
     mean = lambda name, n: F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(n)]).alias(name)
-    found = shares.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), mean("classes", len(CLASSES) + 1), mean("common", len(COMMON_WORDS) + 1))
-    return [r.asDict() for r in found.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()]
+    found = shares.groupBy("lang").agg(mean("classes", len(CLASSES) + 1), mean("common", len(COMMON_WORDS) + 1))
+    return [r.asDict() for r in found.orderBy("lang").collect()]
 
 
 def distance(p: Column, q: Column) -> Column:
