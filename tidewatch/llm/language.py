@@ -32,6 +32,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 1024
 #: Letters share this many vectors: one for each of a to z, the rest for all other letters in turn.
 LETTERS = 128
+#: Texts whose vectors are held together.
+TEXTS_AT_ONCE = 1024
 #: Languages compared with a batch of texts at once.
 LANGUAGES_AT_ONCE = 256
 #: Characters counted at once; longer texts are counted in parts.
@@ -58,7 +60,8 @@ def _letter_vectors() -> np.ndarray:
 def _windows(text: str) -> np.ndarray:
     """Codes of the three-letter windows of a text; any run of other characters is one gap, as are both ends."""
     parts = (text[i : i + PART].lower().encode("utf-32-le", "replace") for i in range(0, len(text), PART))
-    letters = np.concatenate([[0], *(_letter_classes()[np.frombuffer(part, "<u4")] for part in parts), [0]])
+    gap = np.zeros(1, np.uint8)
+    letters = np.concatenate([gap, *(_letter_classes()[np.frombuffer(part, "<u4")] for part in parts), gap])
     letters = letters[(letters > 0) | np.r_[True, letters[:-1] > 0]].astype(np.int32)
     return (letters[:-2] * LETTERS + letters[1:-1]) * LETTERS + letters[2:]
 
@@ -124,7 +127,7 @@ def identify(text: Column, model: dict[str, np.ndarray]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in (b.iloc[i : i + TEXTS_AT_ONCE] for b in batches for i in range(0, max(len(b), 1), TEXTS_AT_ONCE)):
             vectors = profiles(texts.tolist())
             norms = np.linalg.norm(vectors, axis=1)
             known = (norms > 0) & bool(len(model))

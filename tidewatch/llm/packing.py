@@ -17,6 +17,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from tidewatch.llm.common import stored
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a worker remembers, and how many of them stay when there are more or a task ends.
+REMEMBERED_WORDS, KEPT_WORDS = 300_000, 100_000
 #: Documents whose ids are held together.
 ROWS_AT_ONCE = 1000
 #: How the vocabulary splits lower-case text: contractions, letters, single digits, other signs.
@@ -61,9 +62,15 @@ class WordIds(dict):
         self.tokenizer = Tokenizer(self.whole.model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
+    def forget(self) -> None:
+        """Keep the words that were met first: frequent ones come early, most later ones never again."""
+        first = list(islice(self.items(), KEPT_WORDS))
+        self.clear()
+        self.update(first)
+
     def learn(self, words: set[str]) -> None:
         if len(self) > REMEMBERED_WORDS:
-            self.clear()
+            self.forget()
         new, pieces, ends = [w for w in words if w not in self], [], []
         for word in new:
             pieces += (word,) if word.isalpha() else PIECES.findall(word)
@@ -116,6 +123,7 @@ def tokenize(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(np.full(len(ids), part)), pa.array(starts), pa.array(sizes)],
                 ["doc_id", "ids", "part", "before", "tokens"],
             )
+        word_ids(path).forget()
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(run, "doc_id long, ids binary, part long, before long, tokens long")
