@@ -34,7 +34,7 @@ from tidewatch.llm.common import documents as read_documents
 
 TOKEN_LIMIT = 1024
 #: What Unicode calls white space.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that are encoded apart from each other: a word with the blank before it, the signs behind it, or white space.
 UNIT = re.compile(rf" ?[A-Za-z]+(?=[.,])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 GAP = re.compile(rf"[{SPACE}]{{2,}}")

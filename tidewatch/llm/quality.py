@@ -36,7 +36,7 @@ CLASSES = (r"[a-z]+", r"[\x20\x09-\x0D]+", r"[A-Z]+", r"\p{L}+", r"\p{N}+", r"[.
 COMMON_WORDS = (
     "the", "of", "and", "to", "is", "that", "le", "la", "les", "et", "des", "pour",
     "der", "die", "und", "das", "ist", "zu", "el", "los", "que", "y", "en", "se",
-)
+)
 
 
 def _repeated_words() -> Column:
