@@ -65,7 +65,7 @@ def test_quarantined_messages_are_repaired_once(spark, scratch):
     lost = [
         None, b"", b"\xff\xfe", with_(sensor_id="17.5"), with_(sensor_id=17.5), with_(temperature="hot"), with_(region=5),
         with_(region=None), with_(timestamp="2025-06-31T00:00:00"), json.dumps(GOOD).encode() + b" {}", b"[1]", with_(location="here"),
-    ]
+    ]
     path = f"{scratch}/validated"
     validated = write_validated(spark, messages(spark, [json.dumps(GOOD).encode(), *repairable, *lost]), path)
     tried = {r.msg_offset: r for r in recover_quarantine(spark, validated, path).collect()}

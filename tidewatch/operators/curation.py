@@ -17,7 +17,7 @@ from tidewatch.schemas import READING_FIELDS
 
 CURATED = [
     "sensor_id", "event_time", "region", "zone", "temperature", "humidity", "pressure", "latitude", "longitude", "first_arrival", "n_rows",
-]
+]
 
 
 def region_texts(readings: DataFrame, zones: DataFrame) -> DataFrame:
