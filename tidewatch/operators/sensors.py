@@ -42,7 +42,9 @@ def sequence_ordinal(rows: DataFrame, key: str, order: list[str], time_col: str
     return out.withColumn("ordinal", F.col("_offset") + F.col("_rank")).drop("_bucket", "_rank", "_offset")
 
 
-def temperature_spikes(readings: DataFrame, trailing: int = TRAILING_READINGS, z: float = SPIKE_Z, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def temperature_spikes(
+    readings: DataFrame, trailing: int = TRAILING_READINGS, z: float = SPIKE_Z, chunk_rows: int = CHUNK_ROWS, *others: str
+) -> DataFrame:
     """Readings far from the same sensor's trailing mean.
 
     Each sensor's clean readings (exact repeats once) are numbered in event
@@ -50,6 +52,7 @@ def temperature_spikes(readings: DataFrame, trailing: int = TRAILING_READINGS, z
     each chunk are copied into the next one. A trailing window inside each
     chunk then sees exactly the previous ``trailing`` readings, and a busy
     sensor spreads over many tasks. ``chunk_rows`` must be at least ``trailing``.
+    ``others`` names further columns of the readings to keep.
     """
     if chunk_rows < trailing:
         raise ValueError("chunk_rows must be at least the trailing window")
@@ -57,7 +60,7 @@ def temperature_spikes(readings: DataFrame, trailing: int = TRAILING_READINGS, z
         timed(readings)
         .where(F.col("sensor_id").isNotNull() & is_clean("temperature"))
         .dropDuplicates([*READING_FIELDS, "arrival_time", "batch_id"])
-        .select("sensor_id", "event_time", "arrival_time", "temperature")
+        .select("sensor_id", "event_time", "arrival_time", "temperature", *others)
     )
     numbered = sequence_ordinal(rows, "sensor_id", ["event_time", "arrival_time", "temperature"])
     pos = F.col("ordinal") - 1
@@ -74,6 +77,7 @@ def temperature_spikes(readings: DataFrame, trailing: int = TRAILING_READINGS, z
         "event_time",
         "arrival_time",
         "temperature",
+        *others,
         "_home",
         F.count(t).over(w).alias("_n"),
         F.avg(t).over(w).alias("trailing_mean"),
@@ -82,7 +86,7 @@ def temperature_spikes(readings: DataFrame, trailing: int = TRAILING_READINGS, z
     scored = stats.where(F.col("_home") & (F.col("_n") == trailing) & (F.col("trailing_std") > 0)).withColumn(
         "z", (F.col("temperature").cast("double") - F.col("trailing_mean")) / F.col("trailing_std")
     )
-    return scored.where(F.abs("z") > z).select("sensor_id", "event_time", "arrival_time", "temperature", "trailing_mean", "trailing_std", "z")
+    return scored.where(F.abs("z") > z).select("sensor_id", "event_time", "arrival_time", "temperature", "trailing_mean", "trailing_std", "z", *others)
 
 
 def silent_gaps(readings: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:

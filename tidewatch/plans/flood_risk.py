@@ -16,8 +16,12 @@ from tidewatch.functions.time import hour_label, hour_of_text, time_label
 from tidewatch.operators import model as md
 from tidewatch.operators import rainfall as rn
 from tidewatch.operators import readings as rd
+from tidewatch.operators.attribution import risk_shares
 from tidewatch.operators.classifier import read_saved, score_windows
+from tidewatch.operators.comparison import compare_windows, outcomes_by_day
 from tidewatch.operators.metrics import compact_updates
+from tidewatch.operators.promotion import promote
+from tidewatch.operators.validation import write_validated
 from tidewatch.operators.windows import to_metrics, window_means, with_window
 from tidewatch.plans.common import Tables
 from tidewatch.plans.metrics import read_v1, stored
@@ -31,7 +35,7 @@ from tidewatch.streaming.refresh import Rule, everything, own_limits, refresh_st
 
 # A v1 table that tells windows written live from those added by a repair.
 BACKFILLED = StructType([*V1_STORED.fields, StructField("backfilled", BooleanType())])
-# Forecasts start here; the model learns from earlier hours.
+# Forecasts and tests of models start here; models learn from earlier hours.
 FORECAST_FROM = "2025-06-03 00"
 STREAM_REGION = "Meruna"
 STREAM_REGIONS = ("Meruna", "Tavelo", "Kirasan")
@@ -116,6 +120,31 @@ def flood_risk_batch_recompute(spark: SparkSession, root: str, table_path: str |
     return read_v1(spark, path)
 
 
+def reconcile_metrics(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per region and day, how many stored windows match a recomputation from landed readings.
+
+    The windows that don't are written to ``deviations`` in ``folder``, with both sides' values.
+    """
+    folder = folder or work_path(spark, "reconciliation")
+    compared = compare_windows(compact_updates(Tables(spark, root).metric_updates), scored_windows(spark, root)).persist()
+    try:
+        compared.where("outcome <> 'matching'").write.partitionBy("outcome").parquet(f"{folder}/deviations")
+        days = outcomes_by_day(compared)
+        days.write.parquet(f"{folder}/days")
+    finally:
+        compared.unpersist()
+    return spark.read.schema(days.schema).parquet(f"{folder}/days")
+
+
+def trace_risk_to_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every counted message with the flood risk of its window, and what that would be without the message."""
+    t = Tables(spark, root)
+    valid = write_validated(spark, t.reading_messages).where("is_valid")
+    return risk_shares(rd.routed(valid, t.region_zones), t.rainfall_hourly).select(
+        "msg_partition", "msg_offset", "region", "hour", "timestamp", "sensor_id", "flood_risk", "risk_without", "rainfall_reported_at"
+    )
+
+
 def add_missing_windows(spark: SparkSession, recomputed: DataFrame, table_path: str) -> None:
     """Add recomputed v1 rows whose key the table lacks, marked ``backfilled``; stored rows keep their values."""
     table = read_keyed(spark, table_path, BACKFILLED)
@@ -195,6 +224,21 @@ def train_flood_risk_model(spark: SparkSession, root: str, path: str | None = No
     return md.coefficients(spark, model, n)
 
 
+def promote_flood_model(spark: SparkSession, root: str, first_test_hour: str = FORECAST_FROM, folder: str | None = None) -> DataFrame:
+    """Retrain on labelled hours before ``first_test_hour``; the new model serves only if it predicts the later ones better.
+
+    ``score_with_trained_model`` scores with the model in service when given
+    ``promotion.model_in_service(spark, folder)`` as its path.
+    """
+    rows = _training_rows(Tables(spark, root)).persist()
+    try:
+        early = F.col("hour") < first_test_hour
+        tested = promote(spark, rows.where(early), rows.where(~early), folder or work_path(spark, "flood_models"))
+    finally:
+        rows.unpersist()
+    return tested.select("model", "n_test", "brier_score", "in_service")
+
+
 def _is_saved(spark: SparkSession, path: str) -> bool:
     """Whether a model was saved at ``path``; a damaged one counts, so it is reported and not replaced."""
     try:
@@ -206,12 +250,13 @@ def _is_saved(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
+def score_with_trained_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Load the saved model once and score every window of the batch recompute.
 
-    The model is trained first only when none has been saved for these tables.
+    The model is trained first only when none has been saved at ``path``, by
+    default the place for these tables.
     """
-    path = model_path(spark, root)
+    path = path or model_path(spark, root)
     if not _is_saved(spark, path):
         train_flood_risk_model(spark, root, path)
     model = PipelineModel.load(path)

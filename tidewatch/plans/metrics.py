@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.time import TIME_FORMAT
 from tidewatch.operators import metrics as mt
+from tidewatch.operators.comparison import departures
 from tidewatch.operators.ordering import position_desc
 from tidewatch.operators.readings import region_map
 from tidewatch.plans.common import Tables
@@ -265,6 +266,12 @@ def current_risk_map(spark: SparkSession, root: str) -> DataFrame:
     return mt.current_risk(t.metric_updates, t.region_zones)
 
 
+def departure_from_normal(spark: SparkSession, root: str) -> DataFrame:
+    """How far each region's current hours depart from what its stored history has at that hour of day."""
+    t = Tables(spark, root)
+    return departures(mt.compact_updates(t.metric_updates), t.sensor_metrics)
+
+
 def alert_threshold_report(spark: SparkSession, root: str) -> DataFrame:
     """Hits, false alarms and misses of alert thresholds from 10% to 90%, and the one with the best balance."""
     t = Tables(spark, root)

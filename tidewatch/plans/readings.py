@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from tidewatch.operators import readings as rd
 from tidewatch.operators import reports, sensors, windows
 from tidewatch.operators.curation import write_curated
+from tidewatch.operators.erasure import erase, stated_ids
+from tidewatch.operators.wildfires import confirmations
 from tidewatch.plans.common import Tables
 from tidewatch.session import work_path
-from tidewatch.sources.tables import stream_table
+from tidewatch.sources.tables import stream_table, table_path
 from tidewatch.streaming.common import drain
 from tidewatch.streaming.outages import EVENTS, outage_stream, outages
 
@@ -20,6 +23,8 @@ from tidewatch.streaming.outages import EVENTS, outage_stream, outages
 COVERAGE_SPAN = ("2025-06-02 00:00:00", "2025-06-04 00:00:00")
 # Key of the keyed sensor tokens in published readings.
 TOKEN_KEY = "demo-key"
+# Sensors named in the privacy request.
+ERASED_SENSORS = (3, 7, 1010, 424242)
 
 
 def window_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +123,35 @@ def temperature_spike_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return sensors.temperature_spikes(Tables(spark, root).sensor_readings)
 
 
+def confirm_heat_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Sudden temperature rises, each with the number of nearby sensors that rose within 15 minutes of it."""
+    spikes = sensors.temperature_spikes(Tables(spark, root).sensor_readings, sensors.TRAILING_READINGS, sensors.SPIKE_Z, sensors.CHUNK_ROWS, "location")
+    placed = spikes.where(F.col("z") > sensors.SPIKE_Z).select("*", "location.*")
+    placed = placed.where(rd.finite("latitude").isNotNull() & rd.finite("longitude").isNotNull())
+    return confirmations(placed).select("sensor_id", "event_time", "arrival_time", "temperature", "z", "n_confirming")
+
+
+def erase_sensor_data(spark: SparkSession, root: str, sensor_ids: Sequence[int] = ERASED_SENSORS, folder: str | None = None) -> DataFrame:
+    """Write readings and raw messages without the given sensors to ``folder``, and report the rows removed.
+
+    Later jobs take ``folder`` as their table root. The old files are the caller's
+    to delete; nothing of the erased rows is copied.
+    """
+    folder = folder or work_path(spark, "erased")
+    Tables(spark, root)
+    sources = {
+        "sensor_readings": F.array(F.col("sensor_id").cast("string")),
+        "reading_messages": stated_ids(),
+    }
+    report = spark.createDataFrame([(i,) for i in sorted(set(sensor_ids))], "sensor_id int")
+    for name, owners in sources.items():
+        rows = spark.read.parquet(table_path(root, name))
+        removed = erase(spark, rows, owners, sensor_ids, table_path(folder, name))
+        column = name.split("_")[1] + "_removed"
+        report = report.join(removed.withColumnRenamed("removed", column), "sensor_id", "left").fillna(0, [column])
+    return report
+
+
 def silent_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stretches over 15 minutes between a sensor's consecutive distinct event times."""
     return sensors.silent_gaps(Tables(spark, root).sensor_readings)
