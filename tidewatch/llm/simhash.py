@@ -38,6 +38,8 @@ MAX_BITS = 2
 SEED = 42
 #: Buckets with more fingerprints than this are linked through one-bit changes.
 PAIRWISE = 64
+#: Fingerprints that more than one in this many documents have are looked up by broadcast; there are fewer of them than this.
+COMMON = 10_000
 #: The ring: segments of 21, 21 and 22 bits, lowest first.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 
@@ -121,14 +123,24 @@ def links(prints: DataFrame) -> DataFrame:
     return small.union(large)
 
 
+def _looked_up(prints: DataFrame, results: DataFrame) -> DataFrame:
+    """``prints`` with the row that ``results`` (fingerprint, n, ...) has for each fingerprint, n being its documents.
+
+    All documents of a fingerprint would meet in one task of a shuffle, so common fingerprints are broadcast instead.
+    """
+    common = F.col("n") * COMMON > prints.count()
+    few = F.broadcast(results.where(common).drop("n"))
+    others = prints.join(few, "fingerprint", "left_anti").join(results.where(~common).drop("n"), "fingerprint")
+    return prints.join(few, "fingerprint").union(others)
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint, component_id): component_id is the smallest doc_id reachable over links."""
     prints = stored(fingerprints(documents, words_per_shingle), "simhash")
-    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc"))
+    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n"))
     found = groups.join(components(links(prints)), F.col("doc") == F.col("node"), "left")
-    return prints.join(found.select("fingerprint", F.coalesce("component", "doc").alias("component_id")), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    found = stored(found.select("fingerprint", "n", F.coalesce("component", "doc").alias("component_id")), "simhash_groups")
+    return _looked_up(prints, found).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
@@ -146,13 +158,14 @@ def without_near_duplicates(documents: DataFrame, words_per_shingle: int = SHING
         "simhash",
     )
     near = components(links(prints.select(F.col("fingerprint").alias("doc_id"), "fingerprint")))
-    groups = prints.groupBy("fingerprint").agg(F.min("doc").alias("first"))
+    groups = prints.groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
     groups = groups.join(near, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "n", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     groups = stored(groups, "simhash_groups")
     stays = groups.groupBy("component").agg(F.min("first").alias("stays"))
-    later = prints.join(groups.join(stays, "component").select("fingerprint", "stays"), "fingerprint").where("doc > stays")
+    stays = stored(groups.join(stays, "component").select("fingerprint", "n", "stays"), "simhash_stays")
+    later = _looked_up(prints, stays).where("doc > stays")
     later = later.select(F.col("doc.id").alias("doc_id"), F.col("doc.hash").alias("_text")).distinct()
     kept = rows.join(later, ["doc_id", "_text"], "left_anti")
     return kept.dropDuplicates(["doc_id", "_text"]).select(*documents.columns)
