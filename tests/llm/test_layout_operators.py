@@ -158,11 +158,11 @@ def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     rows = sharding.records(none)
-    measured = quality.measures(none)
+    measured = quality.measures(none, quality.common_words(none))
     for df in (
         substring.without_repeats(none),
         simhash.near_duplicates(none),
-        quality.judged(measured, quality.references(measured)),
+        quality.judged(measured, quality.references(measured, [])),
         sharding.assign(rows, sharding.place_slots(rows, 4)),
         mixing.mix(none),
         packing.pack(none),

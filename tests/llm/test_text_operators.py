@@ -43,6 +43,16 @@ def test_rows_without_id_and_with_the_same_id_stay_whole(spark):
     assert substring.without_repeats(df).agg(F.sum("_kept.n_removed")).first()[0] == 0
 
 
+@pytest.mark.parametrize("common", [1, 4, 10_000])
+def test_common_and_rare_fingerprints_are_looked_up_alike(spark, monkeypatch, common):
+    monkeypatch.setattr(simhash, "COMMON", common)
+    texts = ["a b c d"] * 40 + ["something else entirely here"] * 2 + [None, "", "one more text of its own"]
+    found = [r["component_id"] for r in simhash.near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [0] * 40 + [40] * 2 + [42] * 2 + [44]
+    kept = simhash.without_near_duplicates(documents(spark, texts)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 40, 42, 44]
+
+
 def test_components_hold_all_fingerprints_within_two_bits(spark):
     draw = np.random.default_rng(3)
     centre = [int(x) for x in draw.integers(-(2**63), 2**63 - 1, 20)]
@@ -89,20 +99,40 @@ def test_quality_counts(spark):
         lines = [x for x in (text or "").split("\n") if WORD.search(x)]
         covered = {j for i, w in enumerate(windows) if often[w] > 1 for j in (i, i + 1, i + 2)}
         expected.append((len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)))
-    found = quality.measures(documents(spark, texts)).orderBy("doc_id")
+    found = quality.measures(documents(spark, texts), []).orderBy("doc_id")
     assert [tuple(r) for r in found.select("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()] == expected
 
 
 def test_unusual_writing_is_told_from_usual_writing(spark):
     usual = [" ".join(f"the {a}{b} of" for a in "bcdfg" for b in f"aeiou{i}"[:5]) + f" and that is to {'xyz'[i % 3]}" for i in range(9)]
     junk = " ".join(f"%%{i}$$ &&&" for i in range(60))
-    measured = quality.measures(documents(spark, [*usual, junk, None], lang=lambda i: "en" if i < 9 else None))
-    kept = [r["kept"] for r in quality.judged(measured, quality.references(measured)).orderBy("doc_id").collect()]
+    docs = documents(spark, [*usual, junk, None], lang=lambda i: "en" if i < 9 else None)
+    common = quality.common_words(docs)
+    measured = quality.measures(docs, common)
+    kept = [r["kept"] for r in quality.judged(measured, quality.references(measured, common)).orderBy("doc_id").collect()]
     assert kept == [True] * 9 + [False, False]
 
 
+def test_common_words_are_learned_from_every_language(spark):
+    """In a made-up language, prose with its small words passes and lists of its other words don't."""
+    draw = np.random.default_rng(4)
+    rare = ["".join(draw.choice(list("aeiouklmnpt"), 6)) for _ in range(5000)]
+    prose = [" ".join(w for _ in range(60) for w in (draw.choice(["Ka", "ilo", "mu"]), draw.choice(rare))) for _ in range(30)]
+    lists = [" ".join(draw.choice(rare, 120)) for _ in range(3)]
+    docs = documents(spark, [*prose, *lists, "# # #"], lang=lambda i: "made-up" if i < 20 else None)
+    common = quality.common_words(docs)
+    measured = quality.measures(docs, common)
+    assert common == ["ilo", "ka", "mu"]
+    assert [r["common"] for r in measured.where("doc_id = 30").collect()] == [[0, 0, 0, 120]]
+    first = prose[0].lower().split()
+    assert measured.where("doc_id = 0").first()["common"] == [*map(first.count, common), 60]
+    kept = [r["kept"] for r in quality.judged(measured, quality.references(measured, common)).orderBy("doc_id").collect()]
+    assert kept == [True] * 30 + [False] * 4
+
+
 def test_verdicts_agree_with_labels(spark, data_root):
-    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    """On documents with odd ids, since the largest distance was chosen on the others."""
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("doc_id % 2 = 1")
     found = quality.quality_verdicts(spark, f"{data_root}/sf0.1").where("NOT base_failed").join(labels, "doc_id")
     kept = {r["quality"]: r["share"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert kept[1] > 0.998 and kept[0] < 0.2

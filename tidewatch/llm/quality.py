@@ -1,7 +1,8 @@
 """Quality rules: repetition counts and distance from how languages are usually written.
 
-Each language's reference is the mean share of character classes and of common
-words over its documents. A document is kept if it passes the repetition rules
+The common words are those that make up at least one in ``RAREST`` words of some
+language's documents. Each language's reference is the mean share of character
+classes and of these words over its documents. A document is kept if it passes the repetition rules
 and its histograms lie close to those of some language, measured by the sum of
 their Jensen-Shannon distances (each 0 if equal, 1 with nothing in common).
 Text without the small words of a language, such as lists of keywords, thus
@@ -28,15 +29,20 @@ from tidewatch.llm.common import documents as read_documents
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Largest sum of both distances from the closest language that still counts as usual writing,
-#: chosen on labelled documents so that hardly a good one fails.
-MAX_DISTANCE = 0.38
+#: chosen on labelled documents with even ids so that hardly a good one fails.
+MAX_DISTANCE = 0.42
 #: Character classes in the order they are taken out of a text; what remains is the last class.
 CLASSES = (r"[a-z]+", r"[\x20\x09-\x0D]+", r"[A-Z]+", r"\p{L}+", r"\p{N}+", r"[.,;:!?'\"()\-]+")
-#: Frequent function words of English, French, German and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "is", "that", "le", "la", "les", "et", "des", "pour",
-    "der", "die", "und", "das", "ist", "zu", "el", "los", "que", "y", "en", "se",
-)
+#: A word is common in a language if it is at least one in this many of its words, so no language has more common words than this.
+RAREST = 200
+
+
+def common_words(documents: DataFrame) -> list[str]:
+    """The common words of all languages, in lower case; signs without a letter are none."""
+    words = documents.where("lang IS NOT NULL").select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1))).alias("word"))
+    counts = stored(words.groupBy("lang", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")), "words")
+    found = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang").where((F.col("n") * RAREST >= F.col("total")) & F.col("word").rlike(r"\p{L}"))
+    return [r["word"] for r in found.select("word").distinct().orderBy("word").collect()]
 
 
 def _repeated_words() -> Column:
@@ -51,8 +57,8 @@ def _repeated_words() -> Column:
             (a, at) -> struct(a.n + at + 3 - greatest(at, a.until) AS n, at + 3 AS until)).n""")
 
 
-def measures(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, lang, word and repetition counts, and the two histograms as counts."""
+def measures(documents: DataFrame, common: list[str]) -> DataFrame:
+    """Per document: doc_id, lang, word and repetition counts, and the histograms of classes and ``common`` words as counts."""
     rows = documents.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD))
     rows = rows.select(
@@ -74,11 +80,11 @@ def measures(documents: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words().cast("long").alias("n_repeat_words"),
         classes.alias("classes"),
-        F.filter(F.transform("words", F.lower), lambda w: w.isin(*COMMON_WORDS)).alias("common"),
+        F.filter(F.transform("words", F.lower), lambda w: w.isin(common)).alias("common"),
     )
-    count = lambda word: F.size(F.filter("common", lambda w: w == word))
-    counts = [count(word) for word in COMMON_WORDS]
-    return rows.withColumn("common", F.array(*counts, (F.col("n_words") - F.size("common")).cast("int")))
+    size = F.size("common")
+    counts = F.transform(F.lit(common).cast("array<string>"), lambda word: size - F.size(F.array_remove("common", word)))
+    return rows.withColumn("common", F.concat(counts, F.array((F.col("n_words") - size).cast("int"))))
 
 
 def _shares(counts: Column) -> Column:
@@ -86,12 +92,12 @@ def _shares(counts: Column) -> Column:
     return F.transform(counts, lambda x: x / F.greatest(total, F.lit(1)))
 
 
-def references(measured: DataFrame) -> list[dict]:
+def references(measured: DataFrame, common: list[str]) -> list[dict]:
     """For each language the mean shares of character classes and common words."""
     usable = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= MIN_WORDS))
     shares = usable.select("lang", _shares(F.col("classes")).alias("classes"), _shares(F.col("common")).alias("common"))
     mean = lambda name, n: F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(n)]).alias(name)
-    found = shares.groupBy("lang").agg(mean("classes", len(CLASSES) + 1), mean("common", len(COMMON_WORDS) + 1))
+    found = shares.groupBy("lang").agg(mean("classes", len(CLASSES) + 1), mean("common", len(common) + 1))
     return [r.asDict() for r in found.orderBy("lang").collect()]
 
 
@@ -118,7 +124,9 @@ def judged(measured: DataFrame, known: list[dict]) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts, distances and verdict for every document."""
-    measured = stored(measures(read_documents(spark, root)), "quality")
-    return judged(measured, references(measured)).select(
+    documents = read_documents(spark, root)
+    common = common_words(documents)
+    measured = stored(measures(documents, common), "quality")
+    return judged(measured, references(measured, common)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance"
     )
