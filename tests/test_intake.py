@@ -1,9 +1,12 @@
 """Streams account for every message, however the topic partitions and files arrive."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.plans import messages, metrics
+from tidewatch.plans import messages, metrics, readings
+from tidewatch.session import work_path
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.common import drain
 from tidewatch.streaming.readings import dedup_stream
@@ -50,3 +53,28 @@ def test_later_batches_may_hold_malformed_and_empty_timestamps(spark, data_root,
         drain(dedup_stream(spark, stream, out, f"{tmp_path}/checkpoint"))
     kept = spark.read.parquet(out).groupBy("timestamp").count().collect()
     assert {r["timestamp"]: r["count"] for r in kept} == {"2025-06-02 00:00:00": 1, "": 1, "2025-6-2 garbled": 1}
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "checkpoint"),
+    [
+        (readings.stream_sensor_outages, "sensor_readings", "checkpoints/outages"),
+    ],
+)
+def test_many_small_files_make_one_micro_batch(spark, data_root, tmp_path, job, table, checkpoint):
+    rows = read_table(spark, f"{data_root}/sf0.001", table).limit(40)
+    rows.repartition(5).write.parquet(f"{tmp_path}/{table}.parquet")
+    folder = work_path(spark, checkpoint, fresh=False).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    job(spark, str(tmp_path))
+    (run,) = set(os.listdir(folder)) - before
+    batches = [n for path, _, names in os.walk(f"{folder}/{run}") if path.endswith("/commits") for n in names if n.isdigit()]
+    assert batches == ["0"]
+
+
+def test_outages_do_not_depend_on_the_order_of_small_files(spark, tmp_path):
+    heard = spark.createDataFrame([(1, 40), (2, 40), (1, 2), (2, 30), (2, 20), (2, 10), (None, 41)], "sensor_id int, batch_id long")
+    for low, high in ((40, 41), (20, 30), (0, 10)):
+        heard.where(F.col("batch_id").between(low, high)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
+    found = readings.stream_sensor_outages(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [(1, 2, 20, 40)]

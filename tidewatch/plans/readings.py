@@ -15,7 +15,7 @@ from tidewatch.operators.erasure import erase, stated_ids
 from tidewatch.operators.wildfires import confirmations
 from tidewatch.plans.common import Tables
 from tidewatch.session import work_path
-from tidewatch.sources.tables import stream_table, table_path
+from tidewatch.sources.tables import BATCH_BYTES, stream_table, table_path
 from tidewatch.streaming.common import drain
 from tidewatch.streaming.outages import EVENTS, outage_stream, outages
 
@@ -161,7 +161,7 @@ def stream_sensor_outages(spark: SparkSession, root: str) -> DataFrame:
     """Run the outage stream over the landed readings; one row per silence of more than 15 minutes."""
     readings = Tables(spark, root).sensor_readings
     events = work_path(spark, "sensor_outages")
-    drain(outage_stream(stream_table(spark, root, "sensor_readings", 1), events, work_path(spark, "checkpoints", "outages")))
+    drain(outage_stream(stream_table(spark, root, "sensor_readings", max_bytes_per_trigger=BATCH_BYTES), events, work_path(spark, "checkpoints", "outages")))
     return outages(spark.read.schema(EVENTS).parquet(events), readings)
 
 

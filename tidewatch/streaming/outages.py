@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewatch.streaming.common import run
+from tidewatch.streaming.common import Versions, run, write_epoch
 
 SILENT_MINUTES = 15
-MINUTE_MS = 60_000
 EVENTS = "sensor_id int, last_batch_id long, resumed_batch_id long"
+HEARD = "sensor_id int, batch_id long, raised boolean"
+
+
+def silences(heard: DataFrame, silent_minutes: int) -> DataFrame:
+    """Each sensor's silences of over ``silent_minutes``, and the batch that heard it last (``resumed_batch_id`` NULL).
+
+    ``heard`` has the batches of each sensor. The row that an earlier call left has
+    ``raised`` set; what came before it is settled.
+    """
+    sensor = Window.partitionBy("sensor_id")
+    once = heard.groupBy("sensor_id", "batch_id").agg(F.max("raised").alias("raised"))
+    steps = once.withColumns({
+        "resumed_batch_id": F.lead("batch_id").over(sensor.orderBy("batch_id")),
+        "_settled": F.max(F.when(F.col("raised").isNotNull(), F.col("batch_id"))).over(sensor),
+    })
+    silent = F.col("resumed_batch_id").isNull() | (F.col("resumed_batch_id") - F.col("batch_id") > silent_minutes)
+    return steps.where(silent & F.coalesce(F.col("batch_id") >= F.col("_settled"), F.lit(True))).drop("_settled")
 
 
 def outage_stream(
@@ -23,39 +34,26 @@ def outage_stream(
 ) -> StreamingQuery:
     """Append an event when a sensor falls silent and another when it is heard again.
 
-    ``batch_id`` counts minutes of arrival and serves as the clock. Each sensor's
-    state is the batch that heard it last and whether its alert is out. The
-    watermark, one minute behind the newest batch, wakes sensors that are due,
+    ``batch_id`` counts minutes of arrival and serves as the clock. Between
+    micro-batches a row per sensor is kept: the batch that heard it last and
+    whether its alert is out. The newest batch of all sensors shows who is due,
     so an alert doesn't wait for the sensor's next reading.
     """
+    newest = Versions(readings.sparkSession, f"{checkpoint}/heard", HEARD)
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, raised = state.get if state.exists else (None, False)
-        events = []
-        if state.hasTimedOut:
-            events.append((key[0], last, None))
-            state.update((last, True))
-        else:
-            heard = np.unique(np.concatenate([b["batch_id"].to_numpy() for b in batches])).tolist()
-            heard = heard if last is None else [last, *[b for b in heard if b > last]]
-            events += [(key[0], a, b) for a, b in zip(heard, heard[1:]) if b - a > silent_minutes]
-            raised = raised and heard[-1] == last
-            due = (heard[-1] + silent_minutes) * MINUTE_MS - 1
-            if not raised and due <= state.getCurrentWatermarkMs():
-                events.append((key[0], heard[-1], None))
-                raised = True
-            state.update((heard[-1], raised))
-            if not raised:
-                state.setTimeoutTimestamp(due)
-        if events:
-            yield pd.DataFrame(events, columns=["sensor_id", "last_batch_id", "resumed_batch_id"]).astype({"resumed_batch_id": "Int64"})
+    def write(batch: DataFrame, epoch: int) -> None:
+        heard = batch.where("sensor_id IS NOT NULL AND batch_id IS NOT NULL").select("sensor_id", "batch_id")
+        found = silences(newest.before(epoch).unionByName(heard, allowMissingColumns=True), silent_minutes).persist()
+        try:
+            open_ended = F.col("resumed_batch_id").isNull()
+            due = F.col("batch_id") + silent_minutes < F.lit(found.agg(F.max("batch_id")).first()[0])
+            events = found.where(~open_ended | (due & ~F.coalesce("raised", F.lit(False))))
+            write_epoch(events.select("sensor_id", F.col("batch_id").alias("last_batch_id"), "resumed_batch_id"), events_path, epoch)
+            newest.write(found.where(open_ended).select("sensor_id", "batch_id", due.alias("raised")), epoch)
+        finally:
+            found.unpersist()
 
-    clock = F.timestamp_seconds(F.col("batch_id") * 60).alias("heard_at")
-    heard = readings.where("sensor_id IS NOT NULL").select("sensor_id", "batch_id", clock).withWatermark("heard_at", "1 minute")
-    events = heard.groupBy("sensor_id").applyInPandasWithState(
-        follow, EVENTS, "last long, raised boolean", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return run(events, checkpoint, sink_path=events_path, available_now=available_now)
+    return run(readings, checkpoint, write, available_now=available_now)
 
 
 def outages(events: DataFrame, batches: DataFrame, silent_minutes: int = SILENT_MINUTES) -> DataFrame:
