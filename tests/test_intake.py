@@ -60,6 +60,7 @@ def test_later_batches_may_hold_malformed_and_empty_timestamps(spark, data_root,
     [
         (readings.stream_sensor_outages, "sensor_readings", "checkpoints/outages"),
         (messages.dedup_readings_stream, "sensor_readings", "checkpoints/dedup"),
+        (messages.validate_messages_stream, "reading_messages", "validation"),
         (metrics.stream_upsert_metric_updates, "metric_updates", "checkpoints/upsert_stream"),
         (metrics.stream_flood_alerts, "metric_updates", "checkpoints/alert_stream"),
     ],

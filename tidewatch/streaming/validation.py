@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators.validation import validate
@@ -27,7 +28,7 @@ def validate_stream(envelopes: DataFrame, valid_path: str, quarantine_path: str,
     """
 
     def write(new: DataFrame, epoch: int) -> None:
-        checked = validate(new).persist()
+        checked = validate(new).withColumn("payload", F.when(~F.col("is_valid"), F.col("payload"))).persist()
         try:
             write_epoch(checked.where("is_valid").drop("payload"), valid_path, epoch)
             write_epoch(checked.where("NOT is_valid"), quarantine_path, epoch)
