@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.plans import messages, metrics, readings
+from tidewatch.plans import lateness, messages, metrics, readings
 from tidewatch.session import work_path
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.common import drain
@@ -62,6 +62,7 @@ def test_later_batches_may_hold_malformed_and_empty_timestamps(spark, data_root,
         (messages.dedup_readings_stream, "sensor_readings", "checkpoints/dedup"),
         (messages.validate_messages_stream, "reading_messages", "validation"),
         (metrics.stream_upsert_metric_updates, "metric_updates", "checkpoints/upsert_stream"),
+        (lateness.lateness_profile_stream, "reading_messages", "checkpoints/lateness_profile"),
         (metrics.stream_flood_alerts, "metric_updates", "checkpoints/alert_stream"),
     ],
 )
