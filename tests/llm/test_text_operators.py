@@ -1,6 +1,7 @@
 """Substring removal, SimHash, quality counts, fuzzy hashes and language profiles against plain versions."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -130,6 +131,16 @@ def test_common_words_are_learned_from_every_language(spark):
     assert kept == [True] * 30 + [False] * 4
 
 
+def test_time_for_verdicts_grows_with_the_common_words_not_their_square(spark):
+    n = 30_000
+    counts = {"n_words": F.lit(n), "n_repeat_words": F.lit(0), "classes": F.array(F.lit(n)), "common": F.array_repeat(F.lit(1), n)}
+    known = [{"classes": [1.0], "common": [1 / n] * n}]
+    began = time.monotonic()
+    found = quality.judged(spark.range(2).withColumns(counts), known).select("kept", "word_distance").collect()
+    assert [tuple(r) for r in found] == [(True, 0.0)] * 2
+    assert time.monotonic() - began < 10
+
+
 def test_verdicts_agree_with_labels(spark, data_root):
     """On documents with odd ids, since the largest distance was chosen on the others."""
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("doc_id % 2 = 1")
